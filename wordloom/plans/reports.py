@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from wordloom.operators import cooccurrence as co
 from wordloom.operators import counts, layout, search, sketches, summary
 from wordloom.operators import tfidf as ti
+from wordloom.plans import jobs
+from wordloom.session import scratch_path
+from wordloom.sources import sinks
 from wordloom.sources import tables as tb
 
 
@@ -221,3 +224,62 @@ def approx_frequent_pairs(spark: SparkSession, folder: str, phi: float = 1e-5,
 
 def approx_df_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.approx_df_quantiles(_records(spark, folder))
+
+
+# ---------------------------------------------------------------- sinks and whole programs
+#
+# These write into a new directory under the session's checkpoint folder and
+# return what was written, read back.
+
+def sink_key_value(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "sink_key_value")
+    sinks.sink_key_value(counts.word_count(_lines(spark, folder)), ["word"], "count", out)
+    return sinks.read_records(spark, out)
+
+
+def sink_postings(spark: SparkSession, folder: str, num_files: int = 1) -> DataFrame:
+    out = scratch_path(spark, "sink_postings")
+    sinks.sink_postings(ti.tfidf(_records(spark, folder)), out, num_files)
+    return sinks.read_records(spark, out)
+
+
+def word_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "word_count_job")
+    jobs.word_count_job(spark, folder, out)
+    return jobs.read_key_value(spark, out, "word", "count", "bigint")
+
+
+def letter_count_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "letter_count_job")
+    jobs.letter_count_job(spark, folder, out)
+    return jobs.read_key_value(spark, out, "letter", "count", "bigint")
+
+
+def cooccurrence_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "cooccurrence_pairs_job")
+    jobs.cooccurrence_pairs_job(spark, folder, out)
+    return jobs.read_pair_value(spark, out, "cnt", "bigint")
+
+
+def cooccurrence_stripes_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "cooccurrence_stripes_job")
+    jobs.cooccurrence_stripes_job(spark, folder, out)
+    return jobs.read_pair_value(spark, out, "cnt", "bigint")
+
+
+def relative_frequency_job(spark: SparkSession, folder: str) -> DataFrame:
+    out = scratch_path(spark, "relative_frequency_job")
+    jobs.relative_frequency_job(spark, folder, out)
+    return jobs.read_pair_value(spark, out, "rel_freq", "double")
+
+
+def relative_frequency_partitioned_job(spark: SparkSession, folder: str, num_files: int = 2) -> DataFrame:
+    out = scratch_path(spark, "relative_frequency_partitioned_job")
+    jobs.relative_frequency_partitioned_job(spark, folder, out, num_files)
+    return jobs.read_pair_value(spark, out, "rel_freq", "double")
+
+
+def tfidf_index_job(spark: SparkSession, folder: str, num_files: int = 1) -> DataFrame:
+    out = scratch_path(spark, "tfidf_index_job")
+    jobs.tfidf_index_job(spark, folder, out, num_files)
+    return jobs.read_postings(spark, out)

@@ -270,3 +270,16 @@ def all_sql() -> dict[str, str]:
         if name.endswith("_SQL") and isinstance(value, str):
             out[name[:-4].lower()] = value
     return out
+
+
+# ---------------------------------------------------------------- sinks and whole programs
+
+WORD_COUNT_JOB_SQL = WORD_COUNT_SQL
+LETTER_COUNT_JOB_SQL = LETTER_COUNT_SQL
+COOCCURRENCE_PAIRS_JOB_SQL = COOCCURRENCE_PAIRS_SQL
+COOCCURRENCE_STRIPES_JOB_SQL = COOCCURRENCE_PAIRS_SQL
+RELATIVE_FREQUENCY_JOB_SQL = LINES_CTE + "SELECT w1, w2, rel_freq FROM rf"
+RELATIVE_FREQUENCY_PARTITIONED_JOB_SQL = RELATIVE_FREQUENCY_JOB_SQL
+TFIDF_INDEX_JOB_SQL = DOCS_CTE + "SELECT term, doc_id, weight FROM tfidf"
+SINK_KEY_VALUE_SQL = LINES_CTE + (
+    "SELECT word || chr(9) || CAST(count(*) AS VARCHAR) AS record FROM ws GROUP BY word")
