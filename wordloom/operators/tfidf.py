@@ -54,7 +54,8 @@ def document_frequency(records: DataFrame, group_cols: list[str] | None = None)
     return terms.groupBy(*group_cols, "term").agg(F.count(F.lit(1)).alias("df"))
 
 
-def _with_n(df: DataFrame, n_docs: DataFrame, group_cols: list[str]) -> DataFrame:
+def with_corpus_size(df: DataFrame, n_docs: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Attach ``n_docs`` (one row, or one row per group) to every row of ``df``."""
     if group_cols:
         return df.join(F.broadcast(n_docs), group_cols, "inner")
     # N is a single row: join on a constant key so it travels as a broadcast.
@@ -72,7 +73,7 @@ def inverse_document_frequency(records: DataFrame, group_cols: list[str] | None
     group_cols = group_cols or []
     dfreq = document_frequency(records, group_cols)
     n_docs = corpus_size(records, group_cols)
-    return _with_n(dfreq, n_docs, group_cols).select(
+    return with_corpus_size(dfreq, n_docs, group_cols).select(
         *group_cols, "term", "df", idf_expr().alias("idf"))
 
 

@@ -86,12 +86,22 @@ def scan_lines(raw_lines: DataFrame, source_files: DataFrame,
              .select("file_id", "line_no", "line")
              .join(files, "file_id", "inner")
              .dropDuplicates(["file_id", "line_no"]))
+    return logical_lines(lines, ["corpus_id"] if keep_corpus else [])
+
+
+def logical_lines(lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Row-wise part of the line scan: BOM on line 0, trailing CR, CR splits.
+
+    ``lines`` holds one delivered line per row (``file_id, line_no, line``);
+    the result has one row per logical line with ``sub_no``.
+    """
+    carry = carry or []
     text = F.when(F.col("line_no") == 0, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
     text = _strip_trailing_cr(text)
     pieces = F.when(text == "", F.array(F.lit(""))).otherwise(F.split(text, "\r", -1))
-    cols = ["file_id", "line_no"] + (["corpus_id"] if keep_corpus else [])
-    return lines.select(*cols, F.posexplode(pieces).alias("sub_no", "line")) \
-        .withColumn("sub_no", F.col("sub_no").cast("bigint"))
+    return (lines.where(F.col("line").isNotNull())
+            .select("file_id", "line_no", *carry, F.posexplode(pieces).alias("sub_no", "line"))
+            .withColumn("sub_no", F.col("sub_no").cast("bigint")))
 
 
 def parse_document_lines(doc_lines: DataFrame, source_files: DataFrame,
@@ -108,13 +118,23 @@ def parse_document_lines(doc_lines: DataFrame, source_files: DataFrame,
             .select("file_id", "line_no", "raw")
             .join(files, "file_id", "inner")
             .dropDuplicates(["file_id", "line_no"]))
+    return parse_id_and_body(rows, ["corpus_id"] if keep_corpus else [])
+
+
+def parse_id_and_body(rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
+    """Row-wise part of the document scan for rows ``file_id, line_no, raw``.
+
+    Drops null, blank and space-only lines; adds ``id_text``, ``body``,
+    ``valid`` and ``doc_id``.
+    """
+    carry = carry or []
+    rows = rows.where(F.col("raw").isNotNull())
     line = _strip_trailing_cr(F.col("raw"))
     rows = rows.withColumn("_line", line).where(~F.col("_line").rlike("^ *$"))
-    trimmed = F.regexp_replace("_line", "^ +", "")
-    rows = rows.withColumn("_t", trimmed)
+    rows = rows.withColumn("_t", F.regexp_replace("_line", "^ +", ""))
     space_at = F.instr(F.col("_t"), " ")
     rows = rows.select(
-        "file_id", "line_no", *(["corpus_id"] if keep_corpus else []), "raw",
+        "file_id", "line_no", *carry, "raw",
         F.substring_index("_t", " ", 1).alias("id_text"),
         F.when(space_at > 0, F.expr("substring(_t, instr(_t, ' ') + 1)")).otherwise(F.lit("")).alias("body"))
     as_long = F.expr("try_cast(id_text AS BIGINT)")
