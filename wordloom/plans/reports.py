@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import counts, layout, search, sketches, summary
+from wordloom.operators import counts, layout, search, similarity, sketches, summary
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
 from wordloom.session import scratch_path
@@ -283,3 +283,7 @@ def tfidf_index_job(spark: SparkSession, folder: str, num_files: int = 1) -> Dat
     out = scratch_path(spark, "tfidf_index_job")
     jobs.tfidf_index_job(spark, folder, out, num_files)
     return jobs.read_postings(spark, out)
+
+
+def document_similarity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    return similarity.document_similarity(ti.tfidf(_records(spark, folder)), k)

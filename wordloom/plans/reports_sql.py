@@ -283,3 +283,14 @@ RELATIVE_FREQUENCY_PARTITIONED_JOB_SQL = RELATIVE_FREQUENCY_JOB_SQL
 TFIDF_INDEX_JOB_SQL = DOCS_CTE + "SELECT term, doc_id, weight FROM tfidf"
 SINK_KEY_VALUE_SQL = LINES_CTE + (
     "SELECT word || chr(9) || CAST(count(*) AS VARCHAR) AS record FROM ws GROUP BY word")
+
+DOCUMENT_SIMILARITY_SQL = DOCS_CTE + """, vec AS (SELECT doc_id, term, weight FROM tfidf WHERE weight > 0),
+nrm AS (SELECT doc_id, sqrt(sum(weight * weight)) AS norm FROM vec GROUP BY doc_id),
+u AS (SELECT v.doc_id, v.term, v.weight / n.norm AS w FROM vec v JOIN nrm n ON v.doc_id = n.doc_id),
+dots AS (
+  SELECT a.doc_id, b.doc_id AS other_id, sum(a.w * b.w) AS cosine
+  FROM u a JOIN u b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id)
+SELECT doc_id, rank::INTEGER AS rank, other_id, least(cosine, 1.0) AS cosine FROM (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY round(cosine, 12) DESC, other_id) AS rank
+  FROM dots WHERE cosine > 0)
+WHERE rank <= 10"""
