@@ -64,6 +64,23 @@ def visible_files(source_files: DataFrame) -> DataFrame:
             .select("file_id", "corpus_id"))
 
 
+def hidden_files(source_files: DataFrame) -> DataFrame:
+    """``file_id`` of the files a directory scan skips (a small share of the manifest)."""
+    return source_files.where(is_hidden_path("path")).select("file_id")
+
+
+def without_hidden(rows: DataFrame, source_files: DataFrame, keep_corpus: bool) -> DataFrame:
+    """Drop rows of hidden files; with ``keep_corpus`` also attach ``corpus_id``.
+
+    Without the corpus, the anti-join only needs the hidden files, which is
+    the side most likely to fit a broadcast; with it, every visible file's
+    corpus is joined.  Either side is broadcast only after a size check.
+    """
+    if keep_corpus:
+        return rows.join(broadcast_if_small(visible_files(source_files)), "file_id", "inner")
+    return rows.join(broadcast_if_small(hidden_files(source_files)), "file_id", "left_anti")
+
+
 def _strip_trailing_cr(c: Column) -> Column:
     return F.regexp_replace(c, r"\r\z", "")
 
@@ -77,15 +94,13 @@ def scan_lines(raw_lines: DataFrame, source_files: DataFrame,
     one trailing CR is removed and the rest of the text is split at every CR,
     piece k becoming ``sub_no`` k.  Empty lines are kept as rows.
 
-    Plan: the manifest is joined map-side when its size is checked small
-    (otherwise a shuffled join), then one shuffle on ``(file_id, line_no)``
-    removes the copies, carrying only the three columns needed.
+    Plan: hidden files are removed by a map-side anti-join when their
+    list is checked small (otherwise a shuffled join, whose hot files adaptive
+    execution splits), then one shuffle on ``(file_id, line_no)`` removes the
+    copies, carrying only the three columns needed.
     """
-    files = broadcast_if_small(visible_files(source_files))
-    lines = (raw_lines.where(F.col("line").isNotNull())
-             .select("file_id", "line_no", "line")
-             .join(files, "file_id", "inner")
-             .dropDuplicates(["file_id", "line_no"]))
+    lines = raw_lines.where(F.col("line").isNotNull()).select("file_id", "line_no", "line")
+    lines = without_hidden(lines, source_files, keep_corpus).dropDuplicates(["file_id", "line_no"])
     return logical_lines(lines, ["corpus_id"] if keep_corpus else [])
 
 
@@ -113,11 +128,8 @@ def parse_document_lines(doc_lines: DataFrame, source_files: DataFrame,
     when the id text is not one or more ASCII digits fitting a signed 64-bit
     integer (leading zeros allowed).
     """
-    files = broadcast_if_small(visible_files(source_files))
-    rows = (doc_lines.where(F.col("raw").isNotNull())
-            .select("file_id", "line_no", "raw")
-            .join(files, "file_id", "inner")
-            .dropDuplicates(["file_id", "line_no"]))
+    rows = doc_lines.where(F.col("raw").isNotNull()).select("file_id", "line_no", "raw")
+    rows = without_hidden(rows, source_files, keep_corpus).dropDuplicates(["file_id", "line_no"])
     return parse_id_and_body(rows, ["corpus_id"] if keep_corpus else [])
 
 
