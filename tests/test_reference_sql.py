@@ -17,7 +17,7 @@ PAIR_EXPANDING = {"ordered_pairs", "cooccurrence_pairs", "cooccurrence_pairs_by_
                   "cooccurrence_stripes", "cooccurrence_from_stripes", "relative_frequency",
                   "relative_frequency_by_corpus", "top_related_terms", "cooccurrence_pairs_job",
                   "cooccurrence_stripes_job", "relative_frequency_job",
-                  "relative_frequency_partitioned_job"}
+                  "relative_frequency_partitioned_job", "pair_pmi"}
 CASES = [(f, n) for f in FOLDERS for n in NAMES if not (f == "odd" and n in PAIR_EXPANDING)]
 
 

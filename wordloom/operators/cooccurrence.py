@@ -170,3 +170,34 @@ def heaviest_lines(lines: DataFrame, k: int = 100) -> DataFrame:
     share = F.when(F.col("_total") > 0, F.col("n_pairs").cast("double") / F.col("_total").cast("double"))
     return ranked.select("rank", "file_id", "line_no", "sub_no", "n_terms", "n_pairs",
                          share.alias("share"))
+
+
+def right_marginals(lines: DataFrame) -> DataFrame:
+    """``w2, right_marginal``: pairs ended by each right term (> 0 only).
+
+    An occurrence at position j ends j pairs; linear in the tokens.
+    """
+    terms = lines.select(term_tokens("line").alias("terms"))
+    occ = terms.where(F.size("terms") >= 2).select(F.posexplode("terms").alias("j", "w2"))
+    return (occ.where(F.col("j") > 0)
+            .groupBy("w2").agg(F.sum(F.col("j").cast("bigint")).alias("right_marginal")))
+
+
+def pair_pmi(lines: DataFrame) -> DataFrame:
+    """``w1, w2, cnt, pmi``: pointwise mutual information of each ordered pair.
+
+    pmi = log2(cnt * P / (marginal(w1) * right_marginal(w2))) with P the total
+    number of position pairs: how much more often w2 follows w1 than the two
+    terms' pair totals alone would predict.  Both marginals and P come in
+    closed form from the terms, not from the pair expansion.
+    """
+    counts = cooccurrence_pairs(lines)
+    left = term_marginals(lines)
+    right = right_marginals(lines)
+    total = left.agg(F.sum("marginal").alias("_p"))
+    # P is one row: join it on a constant key so it travels as a broadcast.
+    joined = (counts.join(left, "w1").join(right, "w2").withColumn("_one", F.lit(1))
+              .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one"))
+    pmi = F.log2(F.col("cnt").cast("double") * F.col("_p").cast("double")
+                 / (F.col("marginal").cast("double") * F.col("right_marginal").cast("double")))
+    return joined.select("w1", "w2", "cnt", pmi.alias("pmi"))

@@ -287,3 +287,12 @@ def tfidf_index_job(spark: SparkSession, folder: str, num_files: int = 1) -> Dat
 
 def document_similarity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return similarity.document_similarity(ti.tfidf(_records(spark, folder)), k)
+
+
+def pair_pmi(spark: SparkSession, folder: str) -> DataFrame:
+    return co.pair_pmi(_lines(spark, folder))
+
+
+def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
+    t = tb.CorpusTables(spark, folder)
+    return counts.vocabulary_growth(tb.scan_lines(t.raw_lines, t.source_files, keep_first_batch=True))

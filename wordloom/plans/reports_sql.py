@@ -263,6 +263,23 @@ SELECT request_id, rank::INTEGER AS rank, doc_id, score FROM (
 WHERE rank <= top_k"""
 
 
+PAIR_PMI_SQL = LINES_CTE + """, rm AS (SELECT w2, sum(cnt)::BIGINT AS right_marginal FROM pc GROUP BY w2),
+tot AS (SELECT sum(cnt)::BIGINT AS p FROM pc)
+SELECT pc.w1, pc.w2, pc.cnt,
+       log2(pc.cnt::DOUBLE * tot.p::DOUBLE / (marg.marginal::DOUBLE * rm.right_marginal::DOUBLE)) AS pmi
+FROM pc JOIN marg ON pc.w1 = marg.w1 JOIN rm ON pc.w2 = rm.w2, tot"""
+
+VOCABULARY_GROWTH_SQL = LINES_CTE.replace(
+    "SELECT DISTINCT ON (r.file_id, r.line_no) r.file_id, r.line_no, r.line, v.corpus_id",
+    "SELECT DISTINCT ON (r.file_id, r.line_no) r.file_id, r.line_no, r.line, r.batch_id AS corpus_id",
+).replace("WHERE r.line IS NOT NULL),", "WHERE r.line IS NOT NULL ORDER BY r.file_id, r.line_no, r.batch_id),") + """,
+fw AS (SELECT word, min(corpus_id) AS batch_id FROM ws GROUP BY word),
+pb AS (SELECT batch_id, count(*)::BIGINT AS new_words FROM fw GROUP BY batch_id)
+SELECT batch_id::BIGINT AS batch_id, new_words,
+       (sum(new_words) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS vocabulary
+FROM pb"""
+
+
 def all_sql() -> dict[str, str]:
     """Report name -> reference SQL, for every report that has one."""
     out = {}

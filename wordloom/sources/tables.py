@@ -86,7 +86,7 @@ def _strip_trailing_cr(c: Column) -> Column:
 
 
 def scan_lines(raw_lines: DataFrame, source_files: DataFrame,
-               keep_corpus: bool = False) -> DataFrame:
+               keep_corpus: bool = False, keep_first_batch: bool = False) -> DataFrame:
     """Logical lines of every non-hidden file: ``file_id, line_no, sub_no, line``.
 
     Each ``(file_id, line_no)`` is taken once (repeats and re-deliveries carry
@@ -99,9 +99,17 @@ def scan_lines(raw_lines: DataFrame, source_files: DataFrame,
     execution splits), then one shuffle on ``(file_id, line_no)`` removes the
     copies, carrying only the three columns needed.
     """
-    lines = raw_lines.where(F.col("line").isNotNull()).select("file_id", "line_no", "line")
-    lines = without_hidden(lines, source_files, keep_corpus).dropDuplicates(["file_id", "line_no"])
-    return logical_lines(lines, ["corpus_id"] if keep_corpus else [])
+    cols = ["file_id", "line_no", "line"] + (["batch_id"] if keep_first_batch else [])
+    lines = without_hidden(raw_lines.where(F.col("line").isNotNull()).select(*cols), source_files, keep_corpus)
+    carry = (["corpus_id"] if keep_corpus else []) + (["batch_id"] if keep_first_batch else [])
+    if keep_first_batch:
+        # Copies differ only in their arrival batch; keep the earliest.
+        others = [c for c in lines.columns if c not in ("file_id", "line_no", "batch_id")]
+        lines = lines.groupBy("file_id", "line_no").agg(
+            F.min("batch_id").alias("batch_id"), *[F.first(c).alias(c) for c in others])
+    else:
+        lines = lines.dropDuplicates(["file_id", "line_no"])
+    return logical_lines(lines, carry)
 
 
 def logical_lines(lines: DataFrame, carry: list[str] | None = None) -> DataFrame:
