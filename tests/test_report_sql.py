@@ -1,4 +1,4 @@
-"""Every report against its reference SQL, run by DuckDB over the same tables."""
+"""Every report against its SQL statement, run by DuckDB over the same tables."""
 
 import os
 
@@ -27,7 +27,7 @@ def connections(data_dir):
 
 
 @pytest.mark.parametrize("folder,name", CASES)
-def test_report_matches_reference(spark, data_dir, connections, folder, name):
+def test_report_matches_sql(spark, data_dir, connections, folder, name):
     df = getattr(reports, name)(spark, os.path.join(data_dir, folder))
     ok, msg = compare(df, connections[folder], all_sql()[name])
     assert ok, msg

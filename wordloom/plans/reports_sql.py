@@ -1,4 +1,4 @@
-"""Reference SQL for the reports, written for DuckDB over the same tables.
+"""The reports stated once more as SQL, for DuckDB over the same tables.
 
 Each constant states, independently of the Spark code, what one report in
 ``wordloom.plans.reports`` returns; the tests run both and compare.  The SQL
@@ -281,7 +281,7 @@ FROM pb"""
 
 
 def all_sql() -> dict[str, str]:
-    """Report name -> reference SQL, for every report that has one."""
+    """Report name -> its SQL statement, for every report that has one."""
     out = {}
     for name, value in globals().items():
         if name.endswith("_SQL") and isinstance(value, str):
