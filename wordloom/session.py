@@ -37,13 +37,16 @@ def build_session(master: str | None = None, app_name: str = "wordloom",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and materialised tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  Only
-    when neither is set, as in a local session, a fresh local folder is made
-    and registered so that later calls agree.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  When
+    neither is set, a local session gets a fresh local folder, registered so
+    that later calls agree; a cluster session must name a shared folder,
+    since executors cannot see a folder local to the driver.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="wordloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
