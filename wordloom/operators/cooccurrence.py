@@ -139,8 +139,11 @@ def top_related_terms(rel_freq: DataFrame, k: int = 10) -> DataFrame:
     """``w1, rank, w2, cnt, rel_freq``: the k best right terms of each left term.
 
     Highest rel_freq is highest cnt within a left term; ties by w2 ascending.
-    The ``row_number() <= k`` filter lets Spark limit each group on the map
-    side before the shuffle, so a hot left term sends at most k rows per task.
+    Ranking on ``cnt`` keeps the order exact (no float ties).  The input of
+    ``relative_frequency`` is already partitioned by w1 after its marginal
+    join, so the window adds no shuffle; where one is needed, the
+    ``row_number() <= k`` filter makes Spark limit each group per partition
+    before it (``WindowGroupLimit``).
     """
     w = Window.partitionBy("w1").orderBy(F.col("cnt").desc(), F.col("w2").asc())
     ranked = rel_freq.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
