@@ -31,8 +31,10 @@ def test_line_scan_reads_only_needed_columns(spark, folder):
 
 def test_pair_counts_combine_before_the_shuffle(spark, folder):
     text = plan_text(reports.cooccurrence_pairs(spark, folder))
+    tree = text.split("\n\n")[0]
+    # final count above the (w1, w2) exchange, partial count below it
     assert "partial_count" in text
-    assert text.index("partial_count") > 0
+    assert tree.count("HashAggregate") >= 2 and "Exchange" in tree
 
 
 def test_dedup_shuffle_is_shared_by_pairs_and_marginals(spark, folder):
