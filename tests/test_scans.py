@@ -75,8 +75,9 @@ def test_text_document_scan(spark, scratch):
         f.write("  007 a\n\n3 b c\n")
     got = sorted((r.doc_id, r.body) for r in files.scan_text_documents(spark, d).collect())
     assert got == [(3, "b c"), (7, "a")]
-    with open(os.path.join(d, "q.txt"), "w") as f:
-        f.write("abc x\n")
-    with pytest.raises(Exception):
-        files.scan_text_documents(spark, d).collect()
-    assert files.scan_text_documents(spark, d, strict=False).count() == 2
+    for bad in ("abc x\n", "1\ta b\n"):
+        with open(os.path.join(d, "q.txt"), "w") as f:
+            f.write(bad)
+        with pytest.raises(Exception):
+            files.scan_text_documents(spark, d).collect()
+        assert files.scan_text_documents(spark, d, strict=False).count() == 2
