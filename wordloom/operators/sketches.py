@@ -55,7 +55,6 @@ def approx_frequent_pairs(lines: DataFrame, phi: float = 1e-5, eps: float = 1e-6
     members (their pair totals sum to P), so both are broadcast with a proven
     bound, and only pairs of such terms are expanded and shuffled.
     """
-    del eps
     p_total = total_pairs(lines).collect()[0]["n_pairs"]
     threshold = phi * p_total
 
