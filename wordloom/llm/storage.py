@@ -1,0 +1,17 @@
+"""Intermediate tables in the session's shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from wordloom.session import scratch_path
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
+
+    Cuts the lineage: later uses read the files, whichever executors are lost.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
