@@ -50,7 +50,7 @@ def _repeated_words(df: DataFrame, words: str, out: str) -> DataFrame:
     """
     high = F.expr(f"-shiftleft(1L, length(bin(size({words}))))")  # all bits above those of the longest position
     key = lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).bitwiseAND(F.col("_high")) + i
-    same = lambda a, b: F.coalesce(a.bitwiseAND(F.col("_high")) == b.bitwiseAND(F.col("_high")), F.lit(False))
+    same = lambda a, b: a.bitwiseXOR(b).bitwiseAND(F.col("_high")) == 0
     df = df.withColumn("_high", high)
     df = df.withColumn("_keys", F.sort_array(F.transform(F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))), key)))
     df = df.withColumn("_at", F.sort_array(F.transform(
@@ -76,8 +76,9 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     n_lines = F.size("_lines").cast("bigint")
     return df.withColumn(_STATS, F.struct(
         F.size("_words").cast("bigint").alias("n_words"),
-        size(F.translate(text, " \t\n\x0b\f\r", "")).alias("word_chars"),
-        (size(text) - size(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),
+        size(F.array_join("_words", "")).alias("word_chars"),
+        # Most texts have no symbol, which a search tells sooner than a count.
+        F.when(text.rlike(f"[{SYMBOLS}]"), size(text) - size(F.translate(text, SYMBOLS, ""))).otherwise(0).alias("n_symbols"),
         n_lines.alias("n_lines"),
         (n_lines - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
         F.col("_repeated").alias("n_repeat_words"))).drop("_words", "_lines", "_repeated")
