@@ -60,13 +60,16 @@ def _repeated_words(df: DataFrame, words: str, out: str) -> DataFrame:
     return df.withColumn(out, F.aggregate(covered, F.lit(0).cast("bigint"), lambda a, b: a + b)).drop("_high", "_keys", "_at")
 
 
-def with_statistics(docs: DataFrame) -> DataFrame:
+def measured(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """Add the struct ``text_statistics`` to ``docs`` (with ``text``).
 
     ``n_words``; ``word_chars``, their code points; ``n_symbols``, characters
     of ``#*$%&|<>``; ``n_lines``, lines with a word; ``n_dup_lines``, those
     equal to an earlier one; ``n_repeat_words``, words in 3-word windows found
     twice or more.  Null text has none of them.
+
+    The result is written once, so that the texts are read only once and no
+    later filter is moved into the expressions that measure them.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -74,7 +77,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     df = _repeated_words(df, "_words", "_repeated")
     size = lambda c: F.length(c).cast("bigint")
     n_lines = F.size("_lines").cast("bigint")
-    return df.withColumn(_STATS, F.struct(
+    df = df.withColumn(_STATS, F.struct(
         F.size("_words").cast("bigint").alias("n_words"),
         size(F.array_join("_words", "")).alias("word_chars"),
         # Most texts have no symbol, which a search tells sooner than a count.
@@ -82,6 +85,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         n_lines.alias("n_lines"),
         (n_lines - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
         F.col("_repeated").alias("n_repeat_words"))).drop("_words", "_lines", "_repeated")
+    return written(df if keep_text else df.drop("text"), "statistics")
 
 
 def breaks_limits() -> Column:
@@ -156,7 +160,7 @@ def ordinary_documents(stats: DataFrame, support: float = SUPPORT, steps: int =
 
 
 def judged(stats: DataFrame, ordinary: DataFrame, cutoff: float = CHI2_CUTOFF) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to the result of ``with_statistics``.
+    """Add ``base_failed`` and ``kept`` to the result of ``measured``.
 
     A document is kept if it meets the fixed limits and lies within ``cutoff``
     of its group's ordinary documents.

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.llm import chat, license_scan, maxscore, packing, pieces, pseudonyms, quality, simhash, wavelet
-from wordloom.llm.storage import written
 from wordloom.session import scratch_path
 
 WORD_BPE_END, BYTE_BPE_END = 2, 0
@@ -103,7 +102,7 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics and whether the quality rules keep it."""
     docs = _table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
-    stats = written(quality.with_statistics(docs).drop("text"), "statistics")
+    stats = quality.measured(docs, keep_text=False)
     return quality.judged(stats, quality.ordinary_documents(stats)).select(
         "doc_id", *[f"text_statistics.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept")

@@ -130,12 +130,11 @@ def _midpoint_links(keyed: DataFrame, max_distance: int) -> DataFrame:
     bit more; sides are kept apart so that no pair beyond ``max_distance`` meets.
     """
     near, far = max_distance // 2, max_distance - max_distance // 2
-    flips = [(_signed(sum(1 << i for i in chosen)), size <= near) for size in range(far + 1)
-             for chosen in itertools.combinations(range(BITS), size)]
-    table = F.array(*[F.struct(F.lit(bits).alias("bits"), F.lit(side).alias("near")) for bits, side in flips])
-    members = keyed.withColumn("flip", F.explode(table)).where(F.col("flip.bits").bitwiseAND(F.col("mask")) == 0) \
-        .select("block", F.col("flip.near").alias("near"), "fingerprint",
-                F.col("fingerprint").bitwiseXOR(F.col("flip.bits")).alias("middle"))
+    flips = np.array([_signed(sum(1 << i for i in chosen)) for size in range(far + 1)
+                      for chosen in itertools.combinations(range(BITS), size)])
+    members = keyed.withColumn("flip", F.explode(F.lit(flips))).where(F.col("flip").bitwiseAND(F.col("mask")) == 0) \
+        .select("block", (F.bit_count("flip") <= near).alias("near"), "fingerprint",
+                F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("middle"))
     centre = members.where("near").groupBy("block", "middle").agg(F.min("fingerprint").alias("b"))
     return members.join(centre, ["block", "middle"]).where("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b")
 
