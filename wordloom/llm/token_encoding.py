@@ -10,6 +10,7 @@ worker has not met before go through the tokenizer.
 from __future__ import annotations
 
 import functools
+import gc
 import os
 import re
 
@@ -23,6 +24,12 @@ _UNIT = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 # A space inside a run of white space: splitting at every space would cut the run.
 _SPACE_IN_RUN = f"[{WHITE_SPACE}] (?:[{WHITE_SPACE}]|\\z)"
 
+# Letters below this code point never combine with each other.
+_LATIN_END = 0x250
+
+# ASCII punctuation but for the apostrophe, which contractions begin with.
+_PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 # Known units kept per worker, and text taken at a time: together they bound its memory.
 MAX_CACHED_UNITS = 600_000
 MAX_SLICE_BYTES = 24 << 20
@@ -92,7 +99,12 @@ class UnitEncoder:
         while row < len(texts):
             limit = (ends[row - 1] if row else 0) + MAX_SLICE_BYTES
             stop = max(row + 1, int(np.searchsorted(ends, limit, "right")))
-            yield row, *self._encode_slice(texts.slice(row, stop - row))
+            gc.disable()  # millions of short-lived objects and no cycles
+            try:
+                encoded = self._encode_slice(texts.slice(row, stop - row))
+            finally:
+                gc.enable()
+            yield row, *encoded
             row = stop
 
 
@@ -105,14 +117,39 @@ class TextEncoder(UnitEncoder):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         super().__init__(self._tokenizer.get_vocab_size(with_added_tokens=True))
+        # What the model gets to see of a word of Latin letters, asked letter by letter.
+        self._space = self._seen(" a")[:-1]
+        self._letters = {c: self._seen(chr(c)) for c in range(_LATIN_END) if chr(c).isalpha()}
+
+    def _seen(self, text: str) -> str:
+        """``text`` after normalizing and pre-tokenizing; a mark that no text has if it is cut or grows."""
+        normalizer = self._tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
+        return pieces[0][0] if len(pieces) == 1 and len(normal) == len(text) else "\0"
+
+    def _unit_ids(self, units: list[str]) -> list[bytes]:
+        # Pre-tokenizers split punctuation from the word before it, so both are looked up alone.
+        words = [w if (w := u.rstrip(_PUNCTUATION))[-1:].isalnum() else u for u in units]
+        ends = [u[len(w):] for u, w in zip(units, words)]
+        parts = list({*words, *ends})
+        known = dict(zip(parts, super()._unit_ids(parts)))
+        return [known[w] + known[e] for w, e in zip(words, ends)]
 
     def _encode_new(self, units: list[str]) -> dict[str, bytes]:
-        # Units of the usual form, one space and a word, are encoded many at a time.
-        usual, other = [], []
+        # Plain words go straight to the model; other units of the usual form,
+        # one space and a word, are encoded many at a time.
+        out, usual, other = {}, [], []
+        tokenize = self._tokenizer.model.tokenize
         for u in units:
+            if u[:1] == " " and u[1:].isalpha() and ord(max(u)) < _LATIN_END:
+                word = self._space + u[1:].translate(self._letters)
+                if "\0" not in word:
+                    out[u] = np.array([t.id for t in tokenize(word)], self.dtype).tobytes()
+                    continue
             (usual if u[:1] == " " and not u[1:2].isspace() and not u[-1].isspace() else other).append(u)
         encode = functools.partial(self._tokenizer.encode_batch, add_special_tokens=False)
-        out = {u: np.array(e.ids, self.dtype).tobytes() for u, e in zip(other, encode(other))}
+        out.update((u, np.array(e.ids, self.dtype).tobytes()) for u, e in zip(other, encode(other)))
         for i in range(0, len(usual), _UNITS_PER_CALL):
             group = usual[i:i + _UNITS_PER_CALL]
             encoding = encode(["".join(group)])[0]
