@@ -34,7 +34,7 @@ SPACE_PATTERN = r"[^ ]+"
 BMP_LETTER_PATTERN = r"^[\p{L}&&[\x{0}-\x{FFFF}]]$"
 
 # Valid document id: one or more ASCII digits (its 64-bit range is checked by a cast).
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -118,36 +118,48 @@ def cooccurrence_stripes(pair_counts: DataFrame) -> DataFrame:
     Built from pair counts, so each map entry arrives as one row and the map
     holds every right term once, entries in ascending key order.
     """
-    entries = F.array_sort(F.collect_list(F.struct("w2", "cnt")))
+    entries = F.sort_array(F.collect_list(F.struct("w2", "cnt")))
     stripes = pair_counts.groupBy("w1").agg(F.map_from_entries(entries).alias("stripe"))
     return stripes.withColumn("stripe_size", F.size("stripe").cast("bigint"))
 
 
+def partial_stripes(pair_counts: DataFrame) -> DataFrame:
+    """``w1, part, stripe, stripe_size``: each stripe cut by its right terms' first character.
+
+    Parts follow each other in key order, so a stripe can be processed in
+    order without any row holding the whole of it.
+    """
+    parts = pair_counts.withColumn("part", F.substring("w2", 1, 1))
+    entries = F.sort_array(F.collect_list(F.struct("w2", "cnt")))
+    stripes = parts.groupBy("w1", "part").agg(F.map_from_entries(entries).alias("stripe"))
+    return stripes.withColumn("stripe_size", F.size("stripe").cast("bigint"))
+
+
 def cooccurrence_from_stripes(stripes: DataFrame) -> DataFrame:
-    """``w1, w2, cnt, rank``: stripe entries flattened, rank = position of w2.
+    """``w1, w2, cnt, rank``: ``partial_stripes`` flattened, rank = position of w2.
 
-    The order is taken in-row from the sorted entry array, so no window and
-    no shuffle are needed.
+    The order within a part is taken in-row; the sizes of the parts before it
+    place it in its stripe.
     """
-    entries = F.array_sort(F.map_entries("stripe"))
-    flat = stripes.select("w1", F.posexplode(entries).alias("pos", "e"))
+    earlier = Window.partitionBy("w1").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = stripes.select("w1", "part", "stripe", F.coalesce(F.sum("stripe_size").over(earlier), F.lit(0)).alias("before"))
+    flat = sizes.select("w1", "before", F.posexplode(F.sort_array(F.map_entries("stripe"))).alias("pos", "e"))
     return flat.select("w1", F.col("e.key").alias("w2"), F.col("e.value").alias("cnt"),
-                       (F.col("pos") + 1).cast("bigint").alias("rank"))
+                       (F.col("before") + F.col("pos") + 1).cast("bigint").alias("rank"))
 
 
-def top_related_terms(rel_freq: DataFrame, k: int = 10) -> DataFrame:
+def top_related_terms(pair_counts: DataFrame, marginals: DataFrame, k: int = 10) -> DataFrame:
     """``w1, rank, w2, cnt, rel_freq``: the k best right terms of each left term.
 
     Highest rel_freq is highest cnt within a left term; ties by w2 ascending.
-    Ranking on ``cnt`` keeps the order exact (no float ties).  The input of
-    ``relative_frequency`` is already partitioned by w1 after its marginal
-    join, so the window adds no shuffle; where one is needed, the
-    ``row_number() <= k`` filter makes Spark limit each group per partition
-    before it (``WindowGroupLimit``).
+    Pairs are ranked by ``cnt`` before the marginals join, so each task sends
+    at most k rows per left term to the window (``WindowGroupLimit``), however
+    common the term.
     """
     w = Window.partitionBy("w1").orderBy(F.col("cnt").desc(), F.col("w2").asc())
-    ranked = rel_freq.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return ranked.select("w1", F.col("rank").cast("int"), "w2", "cnt", "rel_freq")
+    ranked = pair_counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    rel_freq = F.col("cnt").cast("double") / F.col("marginal").cast("double")
+    return ranked.join(marginals, "w1").select("w1", F.col("rank").cast("int"), "w2", "cnt", rel_freq.alias("rel_freq"))
 
 
 def line_pair_volume(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:

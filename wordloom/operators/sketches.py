@@ -55,17 +55,14 @@ def approx_frequent_pairs(lines: DataFrame, phi: float = 1e-5, eps: float = 1e-6
     members (their pair totals sum to P), so both are broadcast with a proven
     bound, and only pairs of such terms are expanded and shuffled.
     """
-    p_total = total_pairs(lines).collect()[0]["n_pairs"]
-    threshold = phi * p_total
-
+    # One pass gives, per term, the pairs it starts and the pairs it ends; both add up to P.
     occ = _position_rows(lines, [])
-    n = F.size("terms")
-    left = (occ.groupBy(F.col("w1").alias("term"))
-            .agg(F.sum((n - F.col("i") - 1).cast("bigint")).alias("m"))
-            .where(F.col("m") >= threshold).select(F.col("term").alias("w1")))
-    right = (occ.groupBy(F.col("w1").alias("term"))
-             .agg(F.sum(F.col("i").cast("bigint")).alias("m"))
-             .where(F.col("m") >= threshold).select(F.col("term").alias("w2")))
+    starts = F.sum((F.size("terms") - F.col("i") - 1).cast("bigint")).alias("starts")
+    ends = F.sum(F.col("i").cast("bigint")).alias("ends")
+    totals = occ.groupBy(F.col("w1").alias("term")).agg(starts, ends).persist()
+    threshold = phi * (totals.agg(F.sum("starts")).collect()[0][0] or 0)
+    left = totals.where(F.col("starts") >= threshold).select(F.col("term").alias("w1"))
+    right = totals.where(F.col("ends") >= threshold).select(F.col("term").alias("w2"))
 
     heavy_left = occ.join(F.broadcast(left), "w1", "left_semi")
     suffix = F.slice("terms", F.col("i") + 2, F.size("terms") - F.col("i") - 1)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.plan import broadcast_if_small
 from wordloom.functions.text import space_tokens
 
 
@@ -40,24 +41,30 @@ def corpus_size(records: DataFrame, group_cols: list[str] | None = None) -> Data
     return records.agg(F.count(F.lit(1)).alias("n_docs"))
 
 
-def term_frequency(records: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """``[group...,] term, doc_id, tf``: occurrences merged per doc_id."""
+def _only(terms: DataFrame, wanted: DataFrame | None) -> DataFrame:
+    return terms if wanted is None else terms.join(broadcast_if_small(wanted), "term", "left_semi")
+
+
+def term_frequency(records: DataFrame, group_cols: list[str] | None = None,
+                   wanted: DataFrame | None = None) -> DataFrame:
+    """``[group...,] term, doc_id, tf``: occurrences merged per doc_id, of ``wanted`` terms if given."""
     group_cols = group_cols or []
     terms = records.select(*group_cols, "doc_id", F.explode(space_tokens("body")).alias("term"))
-    return terms.groupBy(*group_cols, "term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
+    return _only(terms, wanted).groupBy(*group_cols, "term", "doc_id").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def document_frequency(records: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """``[group...,] term, df``: records whose body holds the term."""
+def document_frequency(records: DataFrame, group_cols: list[str] | None = None,
+                       wanted: DataFrame | None = None) -> DataFrame:
+    """``[group...,] term, df``: records whose body holds the term, for ``wanted`` terms if given."""
     group_cols = group_cols or []
     terms = records.select(*group_cols, F.explode(F.array_distinct(space_tokens("body"))).alias("term"))
-    return terms.groupBy(*group_cols, "term").agg(F.count(F.lit(1)).alias("df"))
+    return _only(terms, wanted).groupBy(*group_cols, "term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def with_corpus_size(df: DataFrame, n_docs: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Attach ``n_docs`` (one row, or one row per group) to every row of ``df``."""
     if group_cols:
-        return df.join(F.broadcast(n_docs), group_cols, "inner")
+        return df.join(broadcast_if_small(n_docs), group_cols, "inner")
     # N is a single row: join on a constant key so it travels as a broadcast.
     return (df.withColumn("_one", F.lit(1))
             .join(F.broadcast(n_docs.withColumn("_one", F.lit(1))), "_one").drop("_one"))
@@ -68,20 +75,25 @@ def idf_expr(n_col: str = "n_docs", df_col: str = "df"):
     return F.log10(F.col(n_col).cast("double") / F.col(df_col).cast("double"))
 
 
-def inverse_document_frequency(records: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+def inverse_document_frequency(records: DataFrame, group_cols: list[str] | None = None,
+                               wanted: DataFrame | None = None) -> DataFrame:
     """``[group...,] term, df, idf``."""
     group_cols = group_cols or []
-    dfreq = document_frequency(records, group_cols)
+    dfreq = document_frequency(records, group_cols, wanted)
     n_docs = corpus_size(records, group_cols)
     return with_corpus_size(dfreq, n_docs, group_cols).select(
         *group_cols, "term", "df", idf_expr().alias("idf"))
 
 
-def tfidf(records: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
-    """``[group...,] term, doc_id, tf, df, weight`` with weight = tf * log10(N / df)."""
+def tfidf(records: DataFrame, group_cols: list[str] | None = None, wanted: DataFrame | None = None) -> DataFrame:
+    """``[group...,] term, doc_id, tf, df, weight`` with weight = tf * log10(N / df).
+
+    ``wanted`` (one column, ``term``) limits the index to those terms before
+    anything is grouped; N still counts every record.
+    """
     group_cols = group_cols or []
-    tf = term_frequency(records, group_cols)
-    idf = inverse_document_frequency(records, group_cols)
+    tf = term_frequency(records, group_cols, wanted)
+    idf = inverse_document_frequency(records, group_cols, wanted)
     joined = tf.join(idf, [*group_cols, "term"], "inner")
     return joined.select(*group_cols, "term", "doc_id", "tf", "df",
                          (F.col("tf").cast("double") * F.col("idf")).alias("weight"))
@@ -89,7 +101,7 @@ def tfidf(records: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
 
 def postings_lists(index: DataFrame) -> DataFrame:
     """``term, df, postings``: postings as (doc_id, weight) structs by numeric doc_id."""
-    postings = F.array_sort(F.collect_list(F.struct("doc_id", "weight")))
+    postings = F.sort_array(F.collect_list(F.struct("doc_id", "weight")))
     return index.groupBy("term").agg(F.first("df").alias("df"), postings.alias("postings"))
 
 

@@ -77,8 +77,7 @@ def cooccurrence_pairs_job(spark: SparkSession, input_path: str, output_path: st
 
 
 def cooccurrence_stripes_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    stripes = co.cooccurrence_stripes(co.cooccurrence_pairs(read_line_corpus(spark, input_path)))
-    flat = co.cooccurrence_from_stripes(stripes)
+    flat = co.cooccurrence_from_stripes(co.partial_stripes(co.cooccurrence_pairs(read_line_corpus(spark, input_path))))
     sinks.sink_key_value(flat, ["w1", "w2"], "cnt", output_path)
 
 
@@ -96,21 +95,23 @@ def relative_frequency_partitioned_job(spark: SparkSession, input_path: str, out
 def tfidf_index_job(spark: SparkSession, input_path: str, output_path: str, num_files: int = 1,
                     quarantine_path: str | None = None) -> None:
     """Write the index; rejected lines go to ``quarantine_path`` (default ``<out>.quarantine``)."""
-    if _exists(spark, output_path):
-        raise FileExistsError(f"output directory exists: {output_path}")
+    quarantine_path = quarantine_path or f"{output_path.rstrip('/')}.quarantine"
+    for path in (output_path, quarantine_path):
+        if _exists(spark, path):
+            raise FileExistsError(f"output directory exists: {path}")
     parsed = parse_document_corpus(spark, input_path)
     records = parsed.where("valid").select("doc_id", "body")
     sinks.sink_postings(ti.tfidf(records), output_path, num_files)
     bad_cols = [c for c in ("file_id", "line_no", "id_text", "raw") if c in parsed.columns]
     (parsed.where(~F.col("valid")).select(*bad_cols)
-     .write.mode("errorifexists").parquet(quarantine_path or f"{output_path.rstrip('/')}.quarantine"))
+     .write.mode("errorifexists").parquet(quarantine_path))
 
 
 # ---------------------------------------------------------------- read-back parsers
 
 def _split_last_tab(record: str = "record"):
-    return (F.regexp_extract(record, r"^(.*)\t([^\t]*)$", 1),
-            F.regexp_extract(record, r"^(.*)\t([^\t]*)$", 2))
+    value = F.substring_index(record, "\t", -1)
+    return F.substring(F.col(record), F.lit(1), F.length(record) - F.length(value) - 1), value
 
 
 def read_key_value(spark: SparkSession, path: str, key: str, value: str, value_type: str) -> DataFrame:
@@ -121,9 +122,7 @@ def read_key_value(spark: SparkSession, path: str, key: str, value: str, value_t
 def read_pair_value(spark: SparkSession, path: str, value: str, value_type: str) -> DataFrame:
     k, v = _split_last_tab()
     return sinks.read_records(spark, path).select(
-        F.substring_index(k, " ", 1).alias("w1"),
-        F.expr("substring(regexp_extract(record, '^(.*)\\t([^\\t]*)$', 1), "
-               "instr(regexp_extract(record, '^(.*)\\t([^\\t]*)$', 1), ' ') + 1)").alias("w2"),
+        F.substring_index(k, " ", 1).alias("w1"), F.substring(k, F.instr(k, " ") + 1, F.length(k)).alias("w2"),
         v.cast(value_type).alias(value))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import counts, layout, search, similarity, sketches, summary
+from wordloom.operators import counts, evaluation, keywords, layout, search, similarity, sketches, summary
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
 from wordloom.session import scratch_path
@@ -114,8 +114,7 @@ def cooccurrence_stripes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cooccurrence_from_stripes(spark: SparkSession, folder: str) -> DataFrame:
-    stripes = co.cooccurrence_stripes(co.cooccurrence_pairs(_lines(spark, folder)))
-    return co.cooccurrence_from_stripes(stripes)
+    return co.cooccurrence_from_stripes(co.partial_stripes(co.cooccurrence_pairs(_lines(spark, folder))))
 
 
 def term_marginals(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +140,8 @@ def relative_frequency_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_related_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return co.top_related_terms(co.relative_frequency(_lines(spark, folder)), k)
+    lines = _lines(spark, folder)
+    return co.top_related_terms(co.cooccurrence_pairs(lines), co.term_marginals(lines), k)
 
 
 def heaviest_lines(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
@@ -190,7 +190,18 @@ def document_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 def tfidf_search(spark: SparkSession, folder: str) -> DataFrame:
     requests = tb.CorpusTables(spark, folder).search_requests
-    return search.tfidf_search(requests, ti.tfidf(_records(spark, folder)))
+    return search.tfidf_search(requests, ti.tfidf(_records(spark, folder), wanted=search.searched_terms(requests)))
+
+
+def search_quality(spark: SparkSession, folder: str) -> DataFrame:
+    t = tb.CorpusTables(spark, folder)
+    index = ti.tfidf(_records(spark, folder), wanted=search.searched_terms(t.search_requests))
+    results = search.tfidf_search(t.search_requests, index, rank_digits=9)
+    return evaluation.search_quality(t.search_requests, results, spark.read.parquet(f"{folder}/qrels.parquet"))
+
+
+def corpus_keywords(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    return keywords.corpus_keywords(_lines(spark, folder, keep_corpus=True), k)
 
 
 # ---------------------------------------------------------------- layout
@@ -295,4 +306,4 @@ def pair_pmi(spark: SparkSession, folder: str) -> DataFrame:
 
 def vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     t = tb.CorpusTables(spark, folder)
-    return counts.vocabulary_growth(tb.scan_lines(t.raw_lines, t.source_files, keep_first_batch=True))
+    return counts.vocabulary_growth(tb.scan_lines(t.raw_lines, t.source_files, keep_first_batch=True), t.raw_lines)

@@ -274,12 +274,24 @@ VOCABULARY_GROWTH_SQL = LINES_CTE.replace(
     "SELECT DISTINCT ON (r.file_id, r.line_no) r.file_id, r.line_no, r.line, r.batch_id AS corpus_id",
 ).replace("WHERE r.line IS NOT NULL),", "WHERE r.line IS NOT NULL ORDER BY r.file_id, r.line_no, r.batch_id),") + """,
 fw AS (SELECT word, min(corpus_id) AS batch_id FROM ws GROUP BY word),
-pb AS (SELECT batch_id, count(*)::BIGINT AS new_words FROM fw GROUP BY batch_id)
+pb AS (SELECT b.batch_id, count(fw.word)::BIGINT AS new_words
+       FROM (SELECT DISTINCT batch_id FROM raw_lines) b LEFT JOIN fw ON b.batch_id = fw.batch_id GROUP BY b.batch_id)
 SELECT batch_id::BIGINT AS batch_id, new_words,
        (sum(new_words) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::BIGINT AS vocabulary
 FROM pb"""
 
 
+CORPUS_KEYWORDS_SQL = LINES_CTE + """
+o AS (SELECT corpus_id, term, count(*)::BIGINT AS count FROM lt GROUP BY corpus_id, term),
+s AS (SELECT *, (sum(count) OVER (PARTITION BY term) - count)::BIGINT AS other_count,
+             sum(count) OVER (PARTITION BY corpus_id)::DOUBLE AS c, sum(count) OVER ()::DOUBLE AS al FROM o),
+e AS (SELECT *, al - c AS d, c * (count + other_count) / al AS e1, (al - c) * (count + other_count) / al AS e2
+      FROM s WHERE al > c AND count * (al - c) > other_count * c),
+k AS (SELECT *, 2 * (count * ln(count / e1) + CASE WHEN other_count = 0 THEN 0 ELSE other_count * ln(other_count / e2) END) AS keyness FROM e),
+r AS (SELECT *, row_number() OVER (PARTITION BY corpus_id ORDER BY round(keyness, 6) DESC, encode(term)) AS rank FROM k)
+SELECT corpus_id, rank::INT AS rank, term, count, other_count, keyness FROM r WHERE rank <= 100"""
+
+
 def all_sql() -> dict[str, str]:
     """Report name -> its SQL statement, for every report that has one."""
     out = {}

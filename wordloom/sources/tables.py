@@ -150,7 +150,7 @@ def parse_id_and_body(rows: DataFrame, carry: list[str] | None = None) -> DataFr
     carry = carry or []
     rows = rows.where(F.col("raw").isNotNull())
     line = _strip_trailing_cr(F.col("raw"))
-    rows = rows.withColumn("_line", line).where(~F.col("_line").rlike("^ *$"))
+    rows = rows.withColumn("_line", line).where(~F.col("_line").rlike(r"\A *\z"))
     rows = rows.withColumn("_t", F.regexp_replace("_line", "^ +", ""))
     space_at = F.instr(F.col("_t"), " ")
     rows = rows.select(
