@@ -13,6 +13,7 @@ import functools
 import gc
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +54,17 @@ class UnitEncoder:
     def _encode_new(self, units: list[str]) -> dict[str, bytes]:
         raise NotImplementedError
 
-    def _unit_ids(self, units: list[str]) -> list[bytes]:
+    def _learn(self, units: Iterable[str]) -> dict[str, bytes]:
+        """Known units, with all of ``units`` among them."""
         known = self._known
         new = [u for u in units if u not in known]
         if len(known) + len(new) > MAX_CACHED_UNITS:
             known = self._known = {u: known[u] for u in units if u in known}
         known.update(self._encode_new(new))
+        return known
+
+    def _unit_ids(self, units: list[str]) -> list[bytes]:
+        known = self._learn(units)
         return [known[u] for u in units]
 
     def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,9 +138,8 @@ class TextEncoder(UnitEncoder):
         # Pre-tokenizers split punctuation from the word before it, so both are looked up alone.
         words = [w if (w := u.rstrip(_PUNCTUATION))[-1:].isalnum() else u for u in units]
         ends = [u[len(w):] for u, w in zip(units, words)]
-        parts = list({*words, *ends})
-        known = dict(zip(parts, super()._unit_ids(parts)))
-        return [known[w] + known[e] for w, e in zip(words, ends)]
+        known = self._learn({*words, *ends})
+        return [known[w] + known[e] if e else known[w] for w, e in zip(words, ends)]
 
     def _encode_new(self, units: list[str]) -> dict[str, bytes]:
         # Plain words go straight to the model; other units of the usual form,

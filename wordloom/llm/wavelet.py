@@ -125,10 +125,12 @@ class WaveletMatrix:
     def decode(self) -> np.ndarray:
         """The whole sequence, rebuilt from the last plane up."""
         ids = np.zeros(self.n, "<u4" if self.width > 16 else "<u2")
+        places = np.arange(self.n)
         for level in range(self.width - 1, -1, -1):
-            bits = np.unpackbits(self._planes[level], count=self.n, bitorder="little").astype(bool)
+            bits = np.unpackbits(self._planes[level], count=self.n, bitorder="little").view(bool)
             up = np.empty_like(ids)
-            up[np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])] = ids
+            up[np.compress(~bits, places)] = ids[:self._zeros[level]]
+            up[np.compress(bits, places)] = ids[self._zeros[level]:]
             ids = up | bits.astype(ids.dtype) << (self.width - 1 - level)
         return ids
 
