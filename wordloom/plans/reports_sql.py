@@ -281,7 +281,7 @@ SELECT batch_id::BIGINT AS batch_id, new_words,
 FROM pb"""
 
 
-CORPUS_KEYWORDS_SQL = LINES_CTE + """
+CORPUS_KEYWORDS_SQL = LINES_CTE + """,
 o AS (SELECT corpus_id, term, count(*)::BIGINT AS count FROM lt GROUP BY corpus_id, term),
 s AS (SELECT *, (sum(count) OVER (PARTITION BY term) - count)::BIGINT AS other_count,
              sum(count) OVER (PARTITION BY corpus_id)::DOUBLE AS c, sum(count) OVER ()::DOUBLE AS al FROM o),
