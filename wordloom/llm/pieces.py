@@ -86,20 +86,19 @@ class PieceEncoder(UnitEncoder):
 
     def _steps(self, word: str, end: int, states: list[tuple[float, str]]) -> tuple[float, str]:
         """The best state at ``end``: score and last piece."""
-        best: tuple[float, str] | None = None
-        for start in range(max(0, end - self._longest), end):
-            piece = word[start:end]
-            known = self._pieces.get(piece)
-            if known is None and start < end - 1:
-                continue
-            if not self._unigram:
-                if self._stay_apart(states[start][1], piece):
+        pieces, first = self._pieces, max(0, end - self._longest)
+        if not self._unigram:
+            for start in range(end - 1, first - 1, -1):  # only one piece fits, and most are short
+                piece = word[start:end]
+                if piece in pieces and self._stay_apart(states[start][1], piece):
                     return 0.0, piece
-                continue
-            score = states[start][0] + (self._unknown_score if known is None else self._scores[known])
-            if best is None or score > best[0]:
-                best = score, piece
-        return best or (0.0, word[end - 1])
+            return 0.0, word[end - 1]
+        best = states[end - 1][0] + self._unknown_score, word[end - 1]
+        for start in range(first, end):
+            known = pieces.get(word[start:end])
+            if known is not None and (score := states[start][0] + self._scores[known]) > best[0]:
+                best = score, word[start:end]
+        return best
 
     def split_words(self, words: Iterable[str]) -> Iterator[tuple[str, list[str]]]:
         """``word, pieces`` for each word, in sorted order."""
