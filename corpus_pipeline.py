@@ -16,16 +16,28 @@ from wordloom.llm.storage import written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    stats = quality.measured(docs)
-    return quality.judged(stats, quality.ordinary_documents(stats)).where("kept").select(docs.columns)
+    """Drop the documents that the quality rules reject, those without text included."""
+    # Kept apart as one value, columns can't clash with those that the rules add.
+    rows = docs.select("text", "lang", "source", F.struct(*docs.columns).alias("document"))
+    stats = quality.measured(rows, keep_text=False)
+    return quality.judged(stats, quality.ordinary_documents(stats)).where("kept").select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group of near-duplicates."""
+    """Keep the smallest ``doc_id`` of each group of near-duplicates.
+
+    Repeated rows of a kept document become one; other texts under its id stay.
+    """
     found = simhash.near_duplicates(docs, shingle_words=4, max_distance=4)
-    copies = written(found.where("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    ids = found.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("first"), F.count("*").alias("n"))
+    marked = written(ids.where("not first or n > 1"), "marked_ids")
+    kept = docs.join(broadcast_if_small(marked.where("not first").select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    repeated = marked.where("first").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = broadcast_if_small(repeated)
+    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
