@@ -66,26 +66,29 @@ def measured(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     ``n_words``; ``word_chars``, their code points; ``n_symbols``, characters
     of ``#*$%&|<>``; ``n_lines``, lines with a word; ``n_dup_lines``, those
     equal to an earlier one; ``n_repeat_words``, words in 3-word windows found
-    twice or more.  Null text has none of them.
+    twice or more.  Null text has none of them.  A column of ``docs`` that is
+    named ``text_statistics`` is replaced; all others stay as they are.
 
     The result is written once, so that the texts are read only once and no
     later filter is moved into the expressions that measure them.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    df = docs.withColumn("_words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).withColumn("_lines", lines)
+    others = F.struct(*[c for c in docs.columns if c != _STATS and (keep_text or c != "text")])
+    df = docs.select(others.alias("row"), "text", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("_words"),
+                     lines.alias("_lines"))
     df = _repeated_words(df, "_words", "_repeated")
     size = lambda c: F.length(c).cast("bigint")
     n_lines = F.size("_lines").cast("bigint")
-    df = df.withColumn(_STATS, F.struct(
+    df = df.select("row.*", F.struct(
         F.size("_words").cast("bigint").alias("n_words"),
         size(F.array_join("_words", "")).alias("word_chars"),
         # Most texts have no symbol, which a search tells sooner than a count.
         F.when(text.rlike(f"[{SYMBOLS}]"), size(text) - size(F.translate(text, SYMBOLS, ""))).otherwise(0).alias("n_symbols"),
         n_lines.alias("n_lines"),
         (n_lines - F.size(F.array_distinct("_lines"))).alias("n_dup_lines"),
-        F.col("_repeated").alias("n_repeat_words"))).drop("_words", "_lines", "_repeated")
-    return written(df if keep_text else df.drop("text"), "statistics")
+        F.col("_repeated").alias("n_repeat_words")).alias(_STATS))
+    return written(df, "statistics")
 
 
 def breaks_limits() -> Column:
@@ -160,7 +163,7 @@ def ordinary_documents(stats: DataFrame, support: float = SUPPORT, steps: int =
 
 
 def judged(stats: DataFrame, ordinary: DataFrame, cutoff: float = CHI2_CUTOFF) -> DataFrame:
-    """Add ``base_failed`` and ``kept`` to the result of ``measured``.
+    """Add ``base_failed`` and ``kept`` to the result of ``measured``, in place of columns so named.
 
     A document is kept if it meets the fixed limits and lies within ``cutoff``
     of its group's ordinary documents.
