@@ -95,10 +95,29 @@ def test_phrases_and_notices(spark):
                     if words[at:at + len(phrase.split())] == phrase.split()]
         assert sorted((s.first_word, s.label) for s in mine if s.exact) == sorted(expected)
     labels = {i: {s.label for s in spans if s.doc_id == i and s.exact is False} for i in range(len(TEXTS))}
-    assert labels[8] == {"apache-2.0"} and "gpl-3.0" in labels[9] and labels[10] == {"mit"}
+    assert labels[8] == {"apache-2.0"} and labels[9] == {"gpl-3.0"} and labels[10] == {"mit"}
     assert not any(labels[i] for i in (0, 1, 3, 6, 11, 15, 16))
 
 
+def test_notices_are_told_from_their_kin(spark):
+    # Notices as licensed works word them, and the labels they should get.
+    expected = {
+        "licensed under the GNU General Public License, version 3": {"gpl-3.0"},
+        "Licensed under the GNU General Public License v2.": {"gpl-2.0"},
+        "licensed under the GNU General Public License, version 1": set(),
+        "licensed under the GNU General Public License, version 2 or version 3": {"gpl-2.0", "gpl-3.0"},
+        "licensed under the GNU Lesser General Public License, version 3": {"lgpl"},
+        "Licensed under CC BY-NC 4.0": {"cc-by-nc"}, "Licensed under CC BY-SA 4.0": {"cc-by-sa"},
+        "Licensed under CC BY-NC-SA 4.0": {"cc-by-nc-sa"}, "Licensed under CC BY 4.0": {"cc-by"},
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
+        "Licensed under the Apache License, Version 1.1": set(),
+        "MIT License MIT License MIT License": set(),
+        "Released under the MIT license. Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0.": {"mit", "cc-by-nc", "cc-by-sa"},
+    }
+    spans = license_scan.license_spans(documents(spark, list(expected))).where("not exact").collect()
+    assert {t: {s.label for s in spans if s.doc_id == i} for i, t in enumerate(expected)} == expected
+
+
 # ---------------------------------------------------------------- quality
 
 def plain_statistics(text):

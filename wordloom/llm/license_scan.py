@@ -4,7 +4,8 @@ Every pair of neighbouring words in a text is looked up in a table of the
 notices' word pairs.  A hit votes for the diagonal ``text position - notice
 position``: a notice copied word for word puts all its votes on one diagonal,
 and one with words added or left out spreads them over neighbouring diagonals,
-which are merged.  A span stands if it covers enough of its notice.
+which are merged.  A span stands if it covers enough of its notice, holds the
+words that tell the notice from its kin, and no better span covers most of it.
 """
 
 from __future__ import annotations
@@ -32,21 +33,35 @@ PHRASES = [
     ("all rights reserved", "reserved"),
 ]
 
-# Notices of common licenses, as they stand in licensed works: text, label.
+# Ways to name a version of the GNU General Public License, and the words in which the version stands.
+_GPL_FORMS = [
+    ("licensed under the gnu general public license version {0}", "version {0}"),
+    ("licensed under the gnu general public license v{0}", "v{0}"),
+    ("licensed under the gnu general public license v {0}", "v {0}"),
+    ("licensed under the gnu general public license {0} 0", "license {0}"),
+    ("licensed under version {0} of the gnu general public license", "version {0}"),
+    ("under the terms of the gnu general public license as published by the free software foundation either "
+     "version {0} of the license", "version {0}"),
+]
+_CC_TERMS = {"nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
+_CC_LICENSES = [(), ("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa")]
+
+# Notices of common licenses, as they stand in licensed works: text, label, then the words (one or two
+# neighbours each) without which a text speaks of another license.
 NOTICES = [
-    ("licensed under the apache license version 2 0", "apache-2.0"),
-    ("released under the mit license", "mit"),
+    ("licensed under the apache license version 2 0", "apache-2.0", "apache", "2"),
+    ("released under the mit license", "mit", "mit"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files", "mit"),
-    ("licensed under the gnu general public license version 2", "gpl-2.0"),
-    ("licensed under the gnu general public license version 3", "gpl-3.0"),
-    ("licensed under the gnu lesser general public license", "lgpl"),
-    ("licensed under cc by nc 4 0", "cc-by-nc"),
-    ("licensed under cc by sa 4 0", "cc-by-sa"),
-    ("licensed under a creative commons attribution 4 0 international license", "cc-by"),
+    *[(form.format(n), f"gpl-{n}.0", "gnu general", version.format(n)) for n in (2, 3) for form, version in _GPL_FORMS],
+    ("licensed under the gnu lesser general public license", "lgpl", "lesser"),
+    *[(" ".join(["licensed under cc by", *terms, "4 0"]), "-".join(["cc-by", *terms]), *terms) for terms in _CC_LICENSES],
+    *[(" ".join(["licensed under a creative commons attribution", *names, "4 0 international license"]),
+       "-".join(["cc-by", *terms]), "attribution", *names)
+      for terms in _CC_LICENSES for names in [[_CC_TERMS[t] for t in terms]]],
     ("redistribution and use in source and binary forms with or without modification are permitted provided that "
      "the following conditions are met", "bsd"),
-    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
+    ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0", "mozilla", "2"),
     ("this is free and unencumbered software released into the public domain", "unlicense"),
 ]
 
@@ -105,38 +120,48 @@ def text_grams(docs: DataFrame) -> DataFrame:
         hashed, "doc_id bigint, n_words bigint, grams array<bigint>")
 
 
-def template_grams(spark, templates: list[tuple[str, str, bool]]) -> DataFrame:
+def template_grams(spark, templates: list[str]) -> DataFrame:
     """``gram, hits``: for each word pair, the ``template, place`` where it stands."""
     rows: dict[int, list[tuple[int, int]]] = {}
-    for number, (text, _, _) in enumerate(templates):
+    for number, text in enumerate(templates):
         words, _ = word_hashes(pa.array([text]))
         for place, gram in enumerate(gram_hashes(words).view(np.int64).tolist()):
             rows.setdefault(gram, []).append((number, place))
     return spark.createDataFrame(list(rows.items()), "gram bigint, hits array<struct<template:int,place:int>>")
 
 
+def _places(text: str, needed: str) -> list[int]:
+    """Places of the word pairs of ``text`` that hold ``needed``, one word or two neighbours."""
+    words = text.split()
+    return [i for i, pair in enumerate(zip(words, words[1:])) if f" {needed} " in f" {' '.join(pair)} "]
+
+
 def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
-                  notices: list[tuple[str, str]] | None = None, max_shift: int = MAX_SHIFT,
+                  notices: list[tuple[str, ...]] | None = None, max_shift: int = MAX_SHIFT,
                   min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """Spans of phrases and notices in ``doc_id, text``.
 
     One row per span: ``doc_id, n_words, label, exact`` (a phrase), ``first_word,
     last_word`` (starts of its first and last matched pair, words from 0) and
-    ``coverage``.  Every document has one more row, with a null label; null
+    ``coverage``, the share of its different word pairs that were found.  Of
+    notices that claim the same words, the best covered stands, or several if
+    they are equal.  Every document has one more row, with a null label; null
     text has no words.  Rows that share a ``doc_id`` count as one document.
     """
-    templates = [(t, label, True) for t, label in (PHRASES if phrases is None else phrases)] + \
-        [(t, label, False) for t, label in (NOTICES if notices is None else notices)]
+    templates = [(t, label, True, []) for t, label in (PHRASES if phrases is None else phrases)] + \
+        [(t, label, False, [_places(t, n) for n in needed]) for t, label, *needed in (NOTICES if notices is None else notices)]
     spark = docs.sparkSession
-    facts = spark.createDataFrame([(i, label, exact, len(t.split()) - 1) for i, (t, label, exact) in enumerate(templates)],
-                                  "template int, label string, exact boolean, size int")
+    facts = spark.createDataFrame(
+        [(i, label, exact, len(t.split()) - 1, needed) for i, (t, label, exact, needed) in enumerate(templates)],
+        "template int, label string, exact boolean, size int, needed array<array<int>>")
     placed = text_grams(docs).select("doc_id", "n_words", F.posexplode("grams").alias("word", "gram"))
-    hits = placed.join(broadcast_if_small(template_grams(spark, templates)), "gram", "left") \
+    hits = placed.join(broadcast_if_small(template_grams(spark, [t for t, *_ in templates])), "gram", "left") \
+        .where(F.col("hits").isNotNull() | (F.col("gram") == NO_GRAM)) \
         .select("doc_id", "n_words", "word", F.explode_outer("hits").alias("hit")) \
-        .select("doc_id", "n_words", F.when(F.col("hit").isNotNull(), F.col("word")).alias("word"), "hit.template",
+        .select("doc_id", "n_words", F.when(F.col("hit").isNotNull(), F.col("word")).alias("word"), "hit.template", "hit.place",
                 (F.col("word") - F.col("hit.place")).alias("diagonal"))
     votes = hits.groupBy("doc_id", "n_words", "template", "diagonal").agg(
-        F.count("word").alias("votes"), F.min("word").alias("first_word"), F.max("word").alias("last_word"))
+        F.collect_set("place").alias("places"), F.min("word").alias("first_word"), F.max("word").alias("last_word"))
     votes = votes.join(F.broadcast(facts), "template", "left")  # one row per template given
 
     # Neighbouring diagonals of one notice, close together in the text, are one copy.
@@ -145,9 +170,18 @@ def license_spans(docs: DataFrame, phrases: list[tuple[str, str]] | None = None,
              | (F.abs(F.col("diagonal") - F.lag("diagonal").over(order)) > max_shift)
              | (F.col("first_word") > F.lag("last_word").over(order) + max_shift + 1))
     copies = votes.withColumn("copy", F.sum(F.when(apart, 1).otherwise(0)).over(order)) \
-        .groupBy("doc_id", "n_words", "template", "copy", "label", "exact", "size") \
-        .agg(F.sum("votes").alias("votes"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")) \
-        .withColumn("coverage", F.when(F.col("template").isNotNull(), F.least(F.lit(1.0), F.col("votes") / F.col("size"))))
-    stands = F.when(F.col("exact"), F.col("votes") == F.col("size")).otherwise(F.col("coverage") >= min_coverage)
-    return copies.where(F.col("template").isNull() | stands).select(
-        "doc_id", "n_words", "label", "exact", "first_word", "last_word", "coverage")
+        .groupBy("doc_id", "n_words", "template", "copy", "label", "exact", "size", "needed") \
+        .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"),
+             F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")) \
+        .withColumn("coverage", F.when(F.col("template").isNotNull(), F.size("places") / F.col("size")))
+    told_apart = F.forall("needed", lambda places: F.arrays_overlap(places, F.col("places")))
+    stands = F.when(F.col("exact"), F.col("coverage") == 1).otherwise((F.col("coverage") >= min_coverage) & told_apart)
+    spans = copies.where(F.col("template").isNull() | stands)
+
+    # Each word goes to the best notice over it; a notice needs half of its own.
+    claimed = spans.withColumn("word", F.explode_outer(F.when(~F.col("exact"), F.sequence("first_word", "last_word"))))
+    best = F.max("coverage").over(Window.partitionBy("doc_id", "n_words", "word"))
+    won = claimed.withColumn("won", F.when(F.col("word").isNull() | (F.col("coverage") == best), 1.0).otherwise(0.0))
+    return won.groupBy("doc_id", "n_words", "template", "copy", "label", "exact", "first_word", "last_word", "coverage") \
+        .agg(F.avg("won").alias("won")).where("won >= 0.5") \
+        .select("doc_id", "n_words", "label", "exact", "first_word", "last_word", "coverage")
