@@ -183,3 +183,27 @@ def test_pseudonyms_keep_format_links_and_can_be_undone(spark):
     assert card[-1] == pseudonyms.luhn_digit(card[:-1])
     assert new.count(card) == 1 and texts[3].replace("-", "").endswith(card)
     assert {r.doc_id: r.text for r in pseudonyms.with_pseudonyms(done, b"key", undo=True).collect()}[0] == PERSONAL
+
+
+def replaced_and_back(text):
+    new = pseudonyms.pseudonymised(text, pseudonyms.Permutation(b"key"))
+    assert pseudonyms.pseudonymised(new, pseudonyms.Permutation(b"key", undo=True)) == text
+    return new
+
+
+@pytest.mark.parametrize("country, number", [  # made-up numbers
+    ("+49", "1701234567"), ("+49", " 170 1234567"), ("+49", " (0)170-1234567"), ("+358", "401234567"), ("+7", "9121234567"),
+    ("+44", "2079460958"), ("+33", " 6 12 34 56 78"), ("+1", "5550107713"), ("", "555-123-4567"), ("", "555.123.4567"), ("1-", "555-123-4567")])
+def test_phone_numbers_of_all_forms(country, number):
+    new = replaced_and_back(f"call {country}{number}, or write")
+    assert new.startswith(f"call {country}") and new.endswith(", or write") and number not in new
+    assert re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"call {country}{number}, or write")
+
+
+def test_secrets_of_any_length_and_alphabet():
+    # Made-up secrets: long, base 64 in both alphabets, and in dotted parts.
+    for secret in ("a1B2" * 100, "abcd-efgh_ijkl/mnop+qrst", "Zm9v+YmFy/YmF6Zm9vYmFy", "a" * 20 + "." + "b" * 30 + "." + "c-" * 12):
+        new = replaced_and_back(f'token = "{secret}" end')
+        assert new.endswith('" end') and len(new) == len(secret) + 14
+        for part in re.findall("[A-Za-z0-9]{4,}", secret):
+            assert part not in new

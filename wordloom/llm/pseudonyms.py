@@ -23,16 +23,22 @@ _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
 _FOUND = re.compile(r"""
-    (?P<secret>(?i:\b(?:token|api[_-]?key|secret|password)\b\s*[=:]\s*["']?)(?P<secret_value>[A-Za-z0-9]{16,128})(?![A-Za-z0-9]))
+    (?P<secret>(?i:\b(?:token|api[_-]?key|secret|password)\b\s*[=:]\s*["']?)(?P<secret_value>[\w/+-]{16,}(?:\.[\w/+-]{16,})*))
   | (?P<email>(?<![\w.+-])(?P<email_local>[A-Za-z0-9][\w.+-]{0,63})@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,24}\b)
   | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)|\+[2-9]\d{0,2}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\d)
-             |(?<![\w(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d))
+  | (?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)
+             |\+[2-9]\d{9,14}(?!\d)|\+[2-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)
+             |(?<![\w(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)
+             |(?<![\w.+-])(?:1[ .-])?\d{3}[ .-]\d{3}[.-]\d{4}(?![\w-]|\.\d))
   | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))
   | (?P<date>(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-]))
   | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
   | (?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))
 """, re.X)
+# What stands before a phone number's own digits: a country code of one to three digits, or the 1 dialled first in the US.
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:[ .-]?\d){2})|1[ .-]|")
+# Longer secrets are permuted in parts of this length, so that time grows with their length only.
+_SECRET_PART = 128
 _MAY_HOLD = re.compile(r"[0-9@]|[=:]")
 
 
@@ -115,13 +121,18 @@ def _iban(found: str, permuted: Permutation) -> str:
 
 
 def _phone(found: str, permuted: Permutation) -> str:
-    country = re.match(r"\+1|\+\d+|", found)[0]
+    country = _COUNTRY.match(found)[0]
     digits = re.sub(r"\D", "", found[len(country):])
     if not 6 <= len(digits) <= 14:
         return found
     return country + _in_place(found[len(country):], permuted.text(digits, "phone"))
 
 
+def _secret(value: str, permuted: Permutation) -> str:
+    return "".join(permuted.text(value[at:at + _SECRET_PART], f"secret {at}" if at else "secret")
+                   for at in range(0, len(value), _SECRET_PART))
+
+
 def _ip(found: str, permuted: Permutation) -> str:
     parts = [int(p) for p in found.split(".")]
     if max(parts) > 255 or any(len(p) > 1 and p[0] == "0" for p in found.split(".")):
@@ -159,8 +170,8 @@ def pseudonymised(text: str | None, permuted: Permutation) -> str | None:
 
     Replaced are card numbers (valid check digit), IBANs (valid remainder),
     phone numbers, IPv4 addresses, US social security numbers, dates from 1900
-    to 2099, the names in mail addresses, and values given for a token, key,
-    secret or password.  Numbers that fail their check are left alone.
+    to 2099, the names in mail addresses, and values of 16 characters or more
+    given for a token, key, secret or password.  Numbers that fail their check are left alone.
     """
     if not text or not _MAY_HOLD.search(text):
         return text
@@ -172,7 +183,7 @@ def pseudonymised(text: str | None, permuted: Permutation) -> str | None:
             return permuted.text(name, "email") + found[len(name):]
         if match["secret"]:
             value = match["secret_value"]
-            return found[:-len(value)] + permuted.text(value, "secret")
+            return found[:-len(value)] + _secret(value, permuted)
         return _KINDS[kind](found, permuted)
 
     return _FOUND.sub(replace, text)
