@@ -207,3 +207,14 @@ def test_secrets_of_any_length_and_alphabet():
         assert new.endswith('" end') and len(new) == len(secret) + 14
         for part in re.findall("[A-Za-z0-9]{4,}", secret):
             assert part not in new
+
+
+@pytest.mark.parametrize("iban", [  # example numbers of the standard's registry
+    "ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "PL61109010140000071219812874",
+    "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("after", ["", " BIC", " 2024", " A", " MAIL ann@mail7.example.com"])
+def test_ibans_end_where_their_country_says(iban, after):
+    new = replaced_and_back(f"to {iban}{after}")
+    assert new[:5] == f"to {iban[:2]}" and new[7:len(iban) + 3] != iban[4:]
+    assert pseudonyms._iban_remainder(new[3:len(iban) + 3].replace(" ", "")) == 1
+    assert "ann@" not in new and ("ann@" in after or new.endswith(after))

@@ -22,10 +22,28 @@ ROUNDS = 8
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
+# Countries by the length of their IBANs.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def _iban_pattern(length: int, countries: str) -> str:
+    """IBANs of ``length`` characters, in one piece or in groups of four."""
+    groups, rest = divmod(length - 4, 4)
+    last = f"[ ]?[A-Z0-9]{{{rest}}}" if rest else ""
+    return f"(?:{countries.replace(' ', '|')})\\d\\d(?:[ ]?[A-Z0-9]{{4}}){{{groups}}}{last}"
+
+
+_IBANS = "|".join(_iban_pattern(length, countries) for length, countries in _IBAN_LENGTHS.items())
+
 _FOUND = re.compile(r"""
     (?P<secret>(?i:\b(?:token|api[_-]?key|secret|password)\b\s*[=:]\s*["']?)(?P<secret_value>[\w/+-]{16,}(?:\.[\w/+-]{16,})*))
   | (?P<email>(?<![\w.+-])(?P<email_local>[A-Za-z0-9][\w.+-]{0,63})@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,24}\b)
-  | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
+  | (?P<iban>\b(?=[A-Z]{2}\d\d)(?:""" + _IBANS + r""")\b)
   | (?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)
              |\+[2-9]\d{9,14}(?!\d)|\+[2-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)
              |(?<![\w(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)
