@@ -98,3 +98,9 @@ def test_derived_records_are_linked_and_stored(spark):
     stored = warc.read_warc(spark, path).select(F.col("headers")["warc-record-id"], F.col("headers")["content-length"], "block").collect()
     assert sorted(tuple(r)[::2] for r in stored) == sorted((r.record_id, r.block) for r in found.values() if r.type != "skipped")
     assert all(int(r[1]) == len(r[2].encode()) for r in stored)
+
+
+def test_a_head_without_end_tag_hides_no_text():
+    page = "<html><head><title>T</title><style>p {}</style><meta name=a>%s<p>A</p><header>b</header>"
+    for between in ("", "<body>", "</head><body>", "</head>"):
+        assert warc.page_text(page % between) == "A\nb"

@@ -25,7 +25,9 @@ SCHEMA = ("id bigint, type string, record_id string, refers_to string, target_ur
 # Pages derived at a time, which bounds a task's memory.
 _PAGES = 256
 
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# A head shows nothing but stray text, which browsers move to the body, so its elements are hidden one by one;
+# its end tag may be left out.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|figure|footer|form|h[1-6]|header|hr|li|main|"
                     r"nav|ol|p|pre|section|table|tr|ul)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*(?:>|\Z)")
