@@ -104,3 +104,11 @@ def test_a_head_without_end_tag_hides_no_text():
     page = "<html><head><title>T</title><style>p {}</style><meta name=a>%s<p>A</p><header>b</header>"
     for between in ("", "<body>", "</head><body>", "</head>"):
         assert warc.page_text(page % between) == "A\nb"
+
+
+def test_repeated_headers_and_gzip_members_are_kept():
+    http = b"Set-Cookie: a=1\r\nContent-Encoding: gzip\r\nSet-Cookie: b=2\r\n"
+    for end in (b"", b"\0" * 8):
+        about, text = warc.derive(response(gzip.compress(b"<p>one</p>") + gzip.compress(b"<p>two</p>") + end, http))
+        assert text["block"] == "one\ntwo"
+        assert [x for x in about["block"].split("\r\n") if "cookie" in x] == ["http-header-set-cookie: a=1", "http-header-set-cookie: b=2"]

@@ -42,9 +42,10 @@ def page_text(page: str) -> str:
     return _LINES.sub("\n", _SPACES.sub(" ", html.unescape(text).replace("\r", "\n"))).strip()
 
 
-def _fields(block: bytes) -> dict[str, str]:
+def _fields(block: bytes) -> list[tuple[str, str]]:
+    """Names in lower case and values of all header lines, in order; names can be repeated."""
     pairs = (line.partition(b":") for line in re.sub(rb"\r?\n[ \t]+", b" ", block).splitlines()[1:])
-    return {name.decode("latin-1").strip().lower(): value.decode("utf-8", "replace").strip() for name, _, value in pairs}
+    return [(name.decode("latin-1").strip().lower(), value.decode("utf-8", "replace").strip()) for name, _, value in pairs]
 
 
 def _unchunked(body: bytes) -> bytes:
@@ -58,6 +59,17 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(out)
 
 
+def _inflated(data: bytes) -> bytes:
+    """All members of a gzip body, or a deflated one; what follows and is no member is padding."""
+    out = []
+    while True:
+        member = zlib.decompressobj(47)
+        out.append(member.decompress(data))
+        data = member.unused_data
+        if not data.startswith(b"\x1f\x8b"):
+            return b"".join(out)
+
+
 def _digest_matches(declared: str, data: bytes) -> bool | None:
     """Whether a ``algorithm:value`` digest fits, in hex or base 32; None if it can't be told."""
     import base64
@@ -89,7 +101,7 @@ def derive(record: bytes | None) -> list[dict]:
     ``skipped`` whose block says why.
     """
     head, gap, content = (record or b"").partition(b"\r\n\r\n")
-    source = _fields(head)
+    source = dict(_fields(head))
     if not head.startswith(b"WARC/") or not gap or source.get("warc-type") != "response":
         return [{"type": "skipped", "block": "not a WARC response record"}]
     length = source.get("content-length", "")
@@ -97,14 +109,15 @@ def derive(record: bytes | None) -> list[dict]:
     http, gap, body = content.partition(b"\r\n\r\n")
     if not http.startswith(b"HTTP/") or not gap:
         return [{"type": "skipped", "refers_to": source.get("warc-record-id"), "block": "no HTTP response"}]
-    answer, payload = _fields(http), body
+    http_fields, payload = _fields(http), body
+    answer = dict(http_fields)
     declared = source.get("warc-payload-digest", "")
     try:
         if "chunked" in answer.get("transfer-encoding", "").lower():
             payload = _unchunked(payload)
         matches = _digest_matches(declared, payload)
         if answer.get("content-encoding", "").lower() in ("gzip", "deflate", "x-gzip"):
-            payload = zlib.decompressobj(47).decompress(payload)
+            payload = _inflated(payload)
     except (ValueError, zlib.error):
         return [{"type": "skipped", "refers_to": source.get("warc-record-id"), "block": "undecodable payload"}]
     charset = _CHARSET.search(http) or _CHARSET.search(payload[:1024])
@@ -117,7 +130,7 @@ def derive(record: bytes | None) -> list[dict]:
     status = http.splitlines()[0].decode("latin-1")
     fields = [("conversion-record-id", text["record_id"]), ("source-payload-digest", declared),
               ("source-block-digest", source.get("warc-block-digest", "")), ("http-status-line", status),
-              *((f"http-header-{name}", value) for name, value in answer.items())]
+              *((f"http-header-{name}", value) for name, value in http_fields)]
     about = _record("metadata", source, "application/warc-fields", "\r\n".join(f"{k}: {v}" for k, v in fields if v))
     return [row | {"source_digest": declared or None, "digest_ok": matches} for row in (about, text)]
 
