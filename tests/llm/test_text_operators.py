@@ -152,6 +152,21 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert quality.judged(none, quality.ordinary_documents(none)).count() == 0
 
 
+def test_pages_of_repeated_lines_or_words_go(spark):
+    import random
+
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=rng.randint(3, 8))) for _ in range(n)]
+    texts = [" ".join(words(rng.randint(60, 300))) for _ in range(90)]
+    menu = " ".join(words(900)) + "\nhome" * 300
+    passage = " ".join(words(45))
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in enumerate([*texts, menu, " ".join([passage, *words(110), passage])])],
+                                 "doc_id long, text string, lang string, source string")
+    stats = quality.measured(docs)
+    rows = quality.judged(stats, quality.ordinary_documents(stats)).collect()
+    assert {r.doc_id for r in rows if r.kept} == set(range(90)) and not any(r.base_failed for r in rows)
+
+
 # ---------------------------------------------------------------- pseudonyms
 
 # All numbers, addresses and secrets here are made up.

@@ -35,7 +35,10 @@ CHI2_MEDIAN = 3.3567
 CHI2_CUTOFF = 33.3768
 # Least standard deviation of each vector element.  Most documents of a clean
 # group have no symbols or repeats at all, which must not make one a reason.
-LEAST_SPREAD = (0.06, 0.1, 0.2, 0.2)
+# Repeats alone are one from this share of what the fixed limits leave possible:
+# all lines, and MAX_REPEATED of the words.
+REPEATS_REJECTED = 0.75
+LEAST_SPREAD = (0.06, 0.1, (REPEATS_REJECTED / CHI2_CUTOFF) ** 0.5, (REPEATS_REJECTED * MAX_REPEATED / CHI2_CUTOFF) ** 0.5)
 
 _STATS = "text_statistics"
 _GROUP = ["group_lang", "group_source"]
