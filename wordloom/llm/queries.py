@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.llm import chat, license_scan, maxscore, packing, pieces, pseudonyms, quality, simhash, wavelet
+from wordloom.llm import (chat, conversation_repair, hard_negatives, license_scan, maxscore, packing, pieces, pseudonyms, quality,
+                          simhash, token_counts, wavelet)
+from wordloom.llm.storage import written
 from wordloom.session import scratch_path
 
 WORD_BPE_END, BYTE_BPE_END = 2, 0
@@ -40,15 +42,21 @@ def token_shards(spark: SparkSession, folder: str) -> DataFrame:
     return wavelet.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def integer_vectors(embeddings: DataFrame) -> DataFrame:
+    """``embeddings`` with each component x as ``floor(256 * x)``; rows with a null or non-finite one are left out."""
+    x = lambda v: v.cast("double")
+    finite = F.forall("embedding", lambda v: F.coalesce(~F.isnan(v) & (F.abs(x(v)) < float("inf")), F.lit(False)))
+    return embeddings.where(F.col("embedding").isNotNull() & finite).withColumn(
+        "embedding", F.transform("embedding", lambda v: F.floor(x(v) * 256).cast("bigint")))
+
+
 def vector_search(spark: SparkSession, folder: str, k: int = 5, every: int = 50) -> DataFrame:
     """The ``k`` best inner products of each query vector (ids divisible by ``every``) with all others.
 
     Components become ``floor(256 * x)``; vectors with a null or non-finite one take no part.
     """
-    x = lambda v: v.cast("double")
-    finite = F.forall("embedding", lambda v: F.coalesce(~F.isnan(v) & (F.abs(x(v)) < float("inf")), F.lit(False)))
-    vectors = _table(spark, folder, "embeddings").where(F.col("embedding").isNotNull() & finite).select(
-        F.col("vec_id").cast("bigint"), F.transform("embedding", lambda v: F.floor(x(v) * 256).cast("bigint")).alias("weights"))
+    vectors = integer_vectors(_table(spark, folder, "embeddings")).select(
+        F.col("vec_id").cast("bigint"), F.col("embedding").alias("weights"))
     return maxscore.top_k(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 
 
@@ -123,3 +131,33 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return pieces.with_round_trip(docs, model).select(
         "doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), "restored")
+
+
+def repaired_conversations(messages: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What was wrong with each conversation of ``conversations``, its cheapest repair and a digest of the result.
+
+    ``messages`` holds the rows to repair; conversations without any get zeros,
+    an empty audit and the digest of nothing.
+    """
+    rows = conversation_repair.numbered_rows(messages)
+    found = written(conversation_repair.assessed(rows), "assessed")
+    digests = conversation_repair.digests(conversation_repair.repaired(rows, found)).withColumnRenamed("conv_id", "_id")
+    wanted = conversations.select(F.col("conv_id").alias("_wanted")).distinct()
+    joined = wanted.join(found, F.col("_wanted").eqNullSafe(F.col("conv_id")), "left") \
+        .join(digests, F.col("_wanted").eqNullSafe(F.col("_id")), "left")
+    counts = [F.coalesce(c, F.lit(0).cast("bigint")).alias(c)
+              for c in ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")]
+    return joined.select(F.col("_wanted").alias("conv_id"), *counts, F.coalesce("audit", F.lit("")).alias("audit"),
+                         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"))
+
+
+def text_token_counts(spark: SparkSession, folder: str, limit: int = 4_096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
+    counts = token_counts.counted(_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def mined_negatives(embeddings: DataFrame, every: int = 50) -> DataFrame:
+    """Hard negatives of each vector whose id is divisible by ``every``."""
+    vectors = integer_vectors(embeddings).select("vec_id", "label", F.col("embedding").alias("vector"))
+    return hard_negatives.hard_negatives(vectors, vectors.where(F.col("vec_id") % every == 0))
