@@ -43,10 +43,10 @@ def test_shorter_vectors_and_empty_tables(spark):
 def test_cells_come_in_the_order_of_their_bounds():
     rng = np.random.default_rng(4)
     vectors = rng.integers(-99, 99, (3_000, 8))
-    index = MultiIndex(np.arange(3_000), np.zeros(3_000), vectors)
-    bounds, seen = [], []
-    for bound, rows, scores in index.visit(vectors[0].astype(float)):
-        assert not bounds or scores.max() <= bounds[-1]
+    index = MultiIndex(np.arange(3_000), np.zeros(3_000), vectors, cell_vectors=9)
+    bounds, seen = [np.inf], []
+    for start, stop, bound in index.visit(vectors[0].astype(float)):
+        assert all(index.vectors[start:stop] @ vectors[0] <= bounds[-1])
         bounds.append(bound)
-        seen.extend(rows)
+        seen.extend(range(start, stop))
     assert bounds == sorted(bounds, reverse=True) and sorted(seen) == list(range(3_000))

@@ -27,18 +27,20 @@ from wordloom.llm.storage import written
 # Vectors per shard and anchors per block: what one task holds at a time.
 SHARD_VECTORS = 16_384
 ANCHOR_BLOCK = 16_384
-CODEWORDS = 16
+# Vectors that make visiting a cell worth while; sets the number of codewords.
+CELL_VECTORS = 512
 _CODEBOOK_ROUNDS = 4
-# Vectors scored at a time while cells are visited.
-_SCORED = 512
+
+_NONE = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
 
 class MultiIndex:
     """An inverted multi-index of integer ``vectors`` (n x d) with ids and labels."""
 
-    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, codewords: int = CODEWORDS):
+    def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray, cell_vectors: int = CELL_VECTORS):
         half = vectors.shape[1] // 2
         self._halves = slice(0, half), slice(half, None)
+        codewords = max(1, round((len(vectors) / cell_vectors) ** 0.5))
         books, codes = zip(*(self._codebook(vectors[:, h].astype(float), codewords) for h in self._halves))
         self._books = books
         self._radii = []
@@ -46,9 +48,10 @@ class MultiIndex:
             away = np.sqrt(((vectors[:, h] - book[code]) ** 2).sum(axis=1))
             self._radii.append(np.array([away[code == c].max(initial=0.0) for c in range(len(book))]))
         cell = codes[0] * len(books[1]) + codes[1]
-        order = np.lexsort((ids, cell))
+        order = np.lexsort((ids, labels, cell))  # within a cell, a label's vectors lie together
         self.ids, self.labels, self.vectors = ids[order], labels[order], vectors[order].astype(float)
-        self._starts = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1))
+        self._short, self._norm = self.vectors.astype(np.float32), np.sqrt((self.vectors ** 2).sum(axis=1).max(initial=0.0))
+        self._starts = np.searchsorted(cell[order], np.arange(len(books[0]) * len(books[1]) + 1)).tolist()
 
     @staticmethod
     def _codebook(rows: np.ndarray, codewords: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +63,17 @@ class MultiIndex:
             book = np.stack([rows[code == c].mean(axis=0) for c in filled])
         return book, ((book ** 2).sum(axis=1) - 2 * rows @ book.T).argmin(axis=1)
 
-    def visit(self, anchor: np.ndarray) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        """Yield ``(bound of all vectors still to come, rows, their scores)``, best cells first."""
+    def visit(self, anchor: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Yield ``start, stop, bound`` of each cell's vectors, best cells first.
+
+        ``bound`` is what the vectors of all later cells can score at most.
+        """
         bounds = [book @ anchor[h] + np.sqrt((anchor[h] ** 2).sum()) * radii
                   for book, h, radii in zip(self._books, self._halves, self._radii)]
-        first, second = (np.argsort(-b) for b in bounds)
+        first, second = (np.argsort(-b).tolist() for b in bounds)
         a, b = (np.sort(x)[::-1].tolist() for x in bounds)
         # Cell (i, j) enters the heap after (i, j - 1), and (i, 0) after (i - 1, 0): each cell once.
-        heap, rows, found = [(-a[0] - b[0], 0, 0)], [], 0
+        heap = [(-a[0] - b[0], 0, 0)]
         while heap:
             _, i, j = heapq.heappop(heap)
             if j + 1 < len(b):
@@ -75,52 +81,58 @@ class MultiIndex:
             if not j and i + 1 < len(a):
                 heapq.heappush(heap, (-a[i + 1] - b[0], i + 1, 0))
             cell = first[i] * len(b) + second[j]
-            start, stop = self._starts[cell], self._starts[cell + 1]
-            if stop > start:
-                rows.append(np.arange(start, stop))
-                found += stop - start
-            if rows and (found >= _SCORED or not heap):
-                taken = np.concatenate(rows)
-                # Half a point covers rounding, since all scores are integers.
-                yield (-heap[0][0] + 0.5 if heap else -np.inf), taken, (self.vectors[taken] @ anchor).astype(np.int64)
-                rows, found = [], 0
-
-    def _best(self, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k highest scores, ties to smaller ids."""
-        if len(scores) > k:
-            least = np.partition(scores, -k)[-k]
-            rows, scores = rows[scores >= least], scores[scores >= least]
+            # Half a point covers rounding, since all scores are integers.
+            yield self._starts[cell], self._starts[cell + 1], -heap[0][0] + 0.5 if heap else -np.inf
+
+    def _scores(self, anchor: np.ndarray, start: int, stop: int) -> np.ndarray:
+        """Inner products, in single precision where that holds every integer they can reach."""
+        exact = self._norm * np.sqrt((anchor ** 2).sum()) < 1 << 24
+        return self._short[start:stop] @ anchor.astype(np.float32) if exact else self.vectors[start:stop] @ anchor
+
+    def _merged(self, best: tuple, rows: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """``best`` (rows and scores) with further ones: the k highest scores, ties to smaller ids."""
+        rows, scores = np.append(best[0], rows), np.append(best[1], scores)
         order = np.lexsort((self.ids[rows], -scores))[:k]
         return rows[order], scores[order]
 
     def positives(self, anchor: np.ndarray, anchor_id: int, label: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best other vectors of the anchor's label."""
-        best = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for bound, rows, scores in self.visit(anchor):
-            own = (self.labels[rows] == label) & (self.ids[rows] != anchor_id)
-            best = self._best(np.append(best[0], rows[own]), np.append(best[1], scores[own]), k)
-            if len(best[1]) == k and best[1][-1] > bound:
+        best, floor = _NONE, -np.inf
+        for start, stop, bound in self.visit(anchor):
+            start, stop = (start + np.searchsorted(self.labels[start:stop], (label, label + 1))).tolist()
+            scores = self._scores(anchor, start, stop)
+            near = np.flatnonzero(scores >= floor)
+            near = near[self.ids[start + near] != anchor_id]
+            if len(near):
+                best = self._merged(best, start + near, scores[near], k)
+                floor = best[1][-1] if len(best[1]) == k else floor
+            if floor > bound:
                 break
-        return self.ids[best[0]], best[1]
+        return self.ids[best[0]], best[1].astype(np.int64)
 
     def negatives(self, anchor: np.ndarray, label: int, windows: list[tuple[int, int]],
                   k: int) -> list[tuple[np.ndarray, np.ndarray]]:
         """Per window (least and highest score), ids and scores of its k best vectors of other labels."""
-        best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in windows]
-        open_windows = [i for i, (low, high) in enumerate(windows) if low <= high]
-        visits = self.visit(anchor)
-        while open_windows and (visited := next(visits, None)):
-            bound, rows, scores = visited
-            other = self.labels[rows] != label
-            rows, scores = rows[other], scores[other]
-            for i in open_windows:
-                low, high = windows[i]
-                inside = (scores >= low) & (scores <= high)
-                best[i] = self._best(np.append(best[i][0], rows[inside]), np.append(best[i][1], scores[inside]), k)
-            # A window is certain once what is still to come lies below it or below its k-th score.
-            open_windows = [i for i in open_windows
-                            if bound >= (best[i][1][-1] if len(best[i][1]) == k else windows[i][0])]
-        return [(self.ids[rows], scores) for rows, scores in best]
+        low, high = np.array(windows, float).T
+        low[low > high] = np.inf  # nothing fits there
+        rows, found, floor = *_NONE, low.min()
+        for start, stop, bound in self.visit(anchor):
+            scores = self._scores(anchor, start, stop)
+            near = np.flatnonzero(scores >= floor)
+            near = near[self.labels[start + near] != label]
+            if len(near):
+                rows, found = np.append(rows, start + near), np.append(found, scores[near])
+                ordered = np.sort(found)
+                kth = np.searchsorted(ordered, high, "right") - k
+                floor = np.maximum(low, np.where(kth >= 0, ordered[np.maximum(kth, 0)], low)).min()
+                rows, found = rows[found >= floor], found[found >= floor]
+            if floor > bound:  # all that is still to come lies below every window or below its k-th score
+                break
+        order = np.lexsort((self.ids[rows], -found))
+        rows, found = rows[order], found[order]
+        first = np.searchsorted(-found, -high)
+        last = np.minimum(first + k, np.searchsorted(-found, -low, "right"))
+        return [(self.ids[rows[i:j]], found[i:j].astype(np.int64)) for i, j in zip(first, last)]
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -180,6 +192,7 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
     found = _searched(known, asked, "anchor_id bigint, positive_id bigint, score bigint", nearest, shard_vectors, anchor_block) \
         .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= positives)
     pairs = found.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.collect_list(F.struct("positive_id", "score")).alias("positives"))
+    asked = written(asked.join(pairs, "vec_id"), "anchors")
 
     def below(index: MultiIndex, anchor: np.ndarray, row: dict) -> Iterator[tuple]:
         low, high = window
@@ -189,6 +202,6 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, positives: int = 5, n
 
     schema = "anchor_id bigint, positive_id bigint, negative_id bigint, positive_score bigint, negative_score bigint"
     by_score = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
-    return _searched(known, asked.join(pairs, "vec_id"), schema, below, shard_vectors, anchor_block) \
+    return _searched(known, asked, schema, below, shard_vectors, anchor_block) \
         .withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= negatives) \
         .select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
