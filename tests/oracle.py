@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("corpora", "source_files", "raw_lines", "doc_lines", "search_requests")
+TABLES = ("corpora", "source_files", "raw_lines", "doc_lines", "search_requests", "documents")
 
 
 def duck_connection(folder: str):

@@ -1,4 +1,4 @@
-"""Plan helpers: size-checked broadcast, distributed row numbering."""
+"""Plan helpers: size-checked broadcast, written intermediates, distributed row numbering."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from wordloom.session import checkpoint_root
+from wordloom.session import checkpoint_root, scratch_path
 
 # A side is broadcast only when it provably has at most this many rows.
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -23,6 +23,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if n <= max_rows else df
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared checkpoint folder and read back.
+
+    Cuts the lineage: later uses read the files, whichever executors are lost.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_partition_seq(df: DataFrame, part_col: str = "part", seq_col: str = "seq") -> DataFrame:
     """Add each row's partition number and its 1-based position in it.
 

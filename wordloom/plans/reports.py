@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import counts, evaluation, keywords, layout, search, similarity, sketches, summary
+from wordloom.operators import (corrections, counts, evaluation, keywords, layout, near_duplicates, search, similarity,
+                                sketches, summary)
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
 from wordloom.session import scratch_path
@@ -31,6 +32,12 @@ def _records(spark: SparkSession, folder: str, keep_corpus: bool = False) -> Dat
     return tb.scan_documents(t.doc_lines, t.source_files, keep_corpus=keep_corpus)
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    """``documents`` as records ``doc_id, body``: line ends are spaces, null texts empty."""
+    texts = spark.read.parquet(f"{folder}/documents.parquet")
+    return texts.select("doc_id", F.translate(F.coalesce("text", F.lit("")), "\r\n", "  ").alias("body"))
+
+
 def _corpora(spark: SparkSession, folder: str) -> DataFrame:
     return tb.CorpusTables(spark, folder).corpora
 
@@ -200,6 +207,15 @@ def search_quality(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.search_quality(t.search_requests, results, spark.read.parquet(f"{folder}/qrels.parquet"))
 
 
+def query_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    requests = tb.CorpusTables(spark, folder).search_requests
+    return corrections.query_corrections(requests, ti.document_frequency(_records(spark, folder)))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
+    return near_duplicates.near_duplicate_documents(ti.tfidf(_texts(spark, folder)), threshold)
+
+
 def corpus_keywords(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     return keywords.corpus_keywords(_lines(spark, folder, keep_corpus=True), k)
 

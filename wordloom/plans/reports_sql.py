@@ -292,6 +292,22 @@ r AS (SELECT *, row_number() OVER (PARTITION BY corpus_id ORDER BY round(keyness
 SELECT corpus_id, rank::INT AS rank, term, count, other_count, keyness FROM r WHERE rank <= 100"""
 
 
+# Records and weights of ``documents``, all pairs compared.
+NEAR_DUPLICATE_DOCUMENTS_SQL = f"""WITH records AS (
+  SELECT row_number() OVER () AS row, doc_id, translate(coalesce(text, ''), chr(13) || chr(10), '  ') AS body FROM documents),
+dt AS (
+  SELECT row, doc_id, unnest(list_transform(regexp_extract_all(body, '{SPACE}'), lambda x: {_lower_root('x')})) AS term
+  FROM records),
+tf AS (SELECT doc_id, term, count(*) AS tf FROM dt GROUP BY doc_id, term),
+idf AS (
+  SELECT term, log10((SELECT count(*) FROM records)::DOUBLE / count(DISTINCT row)) AS idf FROM dt GROUP BY term),
+vec AS (SELECT doc_id, term, tf * idf AS w FROM tf JOIN idf USING (term) WHERE idf > 0),
+unit AS (SELECT doc_id, term, w / sqrt(sum(w * w) OVER (PARTITION BY doc_id)) AS w FROM vec)
+SELECT a.doc_id, b.doc_id AS other_id, least(sum(a.w * b.w), 1.0) AS cosine
+FROM unit a JOIN unit b ON a.term = b.term AND a.doc_id < b.doc_id
+GROUP BY a.doc_id, b.doc_id HAVING sum(a.w * b.w) >= 0.8"""
+
+
 def all_sql() -> dict[str, str]:
     """Report name -> its SQL statement, for every report that has one."""
     out = {}
