@@ -19,7 +19,7 @@ PIECES = f"{FOLDER}/piece_bpe_32k.model"
 
 # Texts made up for these tests: white space of all kinds, control strings, several scripts.
 ODD = [None, "", " ", "   ", "a", " a ", "a  b", "a \n b\n\n  c \t\t d  ", "x  b   c", "\n \n", "é́ ΟΔΟΣ İ 漢字 🤖",
-       "<|endoftext|> hi </s>", "it's we'll 12345\x1c!", "word " * 3000, "x" * 5000]
+       "<|endoftext|> hi </s>", "a<|endoftext|>  b<|startoftext|>", "<|ENDOFTEXT|>", "it's we'll 12345\x1c!", "word " * 3000, "x" * 5000]
 
 
 def odd_texts():
@@ -34,20 +34,23 @@ def documents(spark, texts):
     return spark.createDataFrame(rows, "doc_id long, text string, ids string, part int").repartition(3)
 
 
-def library_ids(tokenizer_file, texts, end_id):
+def library_ids(tokenizer_file, texts, end_id, special_as_text=False):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    if special_as_text:
+        tokenizer.encode_special_tokens = True
     return [e.ids + [end_id] for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("tokenizer_file", [WORD_BPE, BYTE_BPE])
-def test_units_encode_like_whole_texts(tokenizer_file):
+def test_units_encode_like_whole_texts(tokenizer_file, special_as_text):
     texts = odd_texts()
-    found = [part.tolist() for _, ids, counts in TextEncoder(tokenizer_file).encode(pa.array(texts))
-             for part in np.split(ids, np.cumsum(counts)[:-1])]
-    assert [x + [0] for x in found] == library_ids(tokenizer_file, texts, 0)
+    for slice_bytes in (1 << 20, 300):
+        found = [part.tolist() for _, ids, counts in TextEncoder(tokenizer_file, special_as_text).encode(pa.array(texts), slice_bytes)
+                 for part in np.split(ids, np.cumsum(counts)[:-1])]
+        assert [x + [0] for x in found] == library_ids(tokenizer_file, texts, 0, special_as_text)
 
 
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 3000])

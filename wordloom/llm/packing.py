@@ -28,6 +28,8 @@ from wordloom.llm.token_encoding import text_encoder
 
 # Remainders pooled before a round of packing; bounds a task's memory.
 POOL_PIECES = 16_384
+# Text encoded at a time; the ids and pieces made of it take several times as much.
+SLICE_BYTES = 6 << 20
 
 PIECE_SCHEMA = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
                 "sequence_id bigint, offset bigint")
@@ -141,7 +143,7 @@ def pack(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 1024
 
         for batch in batches:
             doc_ids = batch.column("doc_id").to_pylist()
-            for row, ids, counts in encoder.encode(batch.column("text")):
+            for row, ids, counts in encoder.encode(batch.column("text"), SLICE_BYTES):
                 ends = np.cumsum(counts)
                 marked = np.insert(ids, ends, end_id)
                 at = 0

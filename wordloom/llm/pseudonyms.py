@@ -35,26 +35,27 @@ def _iban_pattern(length: int, countries: str) -> str:
     """IBANs of ``length`` characters, in one piece or in groups of four."""
     groups, rest = divmod(length - 4, 4)
     last = f"[ ]?[A-Z0-9]{{{rest}}}" if rest else ""
-    return f"(?:{countries.replace(' ', '|')})\\d\\d(?:[ ]?[A-Z0-9]{{4}}){{{groups}}}{last}"
+    return f"(?:{countries.replace(' ', '|')})[0-9][0-9](?:[ ]?[A-Z0-9]{{4}}){{{groups}}}{last}"
 
 
 _IBANS = "|".join(_iban_pattern(length, countries) for length, countries in _IBAN_LENGTHS.items())
 
+# Digits are spelt out, since \d also matches those of other scripts.
 _FOUND = re.compile(r"""
     (?P<secret>(?i:\b(?:token|api[_-]?key|secret|password)\b\s*[=:]\s*["']?)(?P<secret_value>[\w/+-]{16,}(?:\.[\w/+-]{16,})*))
   | (?P<email>(?<![\w.+-])(?P<email_local>[A-Za-z0-9][\w.+-]{0,63})@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,24}\b)
-  | (?P<iban>\b(?=[A-Z]{2}\d\d)(?:""" + _IBANS + r""")\b)
-  | (?P<phone>\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4}(?!\d)
-             |\+[2-9]\d{9,14}(?!\d)|\+[2-9](?:[ .-]?\(?\d\)?){7,14}(?!\d)
-             |(?<![\w(])\(\d{3}\)[ ]?\d{3}-\d{4}(?!\d)
-             |(?<![\w.+-])(?:1[ .-])?\d{3}[ .-]\d{3}[.-]\d{4}(?![\w-]|\.\d))
-  | (?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))
-  | (?P<date>(?<![\w.-])(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?![\w-]))
-  | (?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
-  | (?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))
+  | (?P<iban>\b(?=[A-Z]{2}[0-9][0-9])(?:""" + _IBANS + r""")\b)
+  | (?P<phone>\+1[ .-]?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])
+             |\+[2-9][0-9]{9,14}(?![0-9])|\+[2-9](?:[ .-]?\(?[0-9]\)?){7,14}(?![0-9])
+             |(?<![\w(])\([0-9]{3}\)[ ]?[0-9]{3}-[0-9]{4}(?![0-9])
+             |(?<![\w.+-])(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[.-][0-9]{4}(?![\w-]|\.[0-9]))
+  | (?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\.?\w))
+  | (?P<date>(?<![\w.-])(?:[0-9]{4}-[0-9][0-9]-[0-9][0-9]|[0-9][0-9]\.[0-9][0-9]\.[0-9]{4}|[0-9][0-9]/[0-9][0-9]/[0-9]{4})(?![\w-]))
+  | (?P<ssn>(?<![\w-])[0-9]{3}-[0-9][0-9]-[0-9]{4}(?![\w-]))
+  | (?P<card>(?<![\w.-])(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?![\w-]))
 """, re.X)
 # What stands before a phone number's own digits: a country code of one to three digits, or the 1 dialled first in the US.
-_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:[ .-]?\d){2})|1[ .-]|")
+_COUNTRY = re.compile(r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9](?:[ .-]?[0-9]){2})|1[ .-]|")
 # Longer secrets are permuted in parts of this length, so that time grows with their length only.
 _SECRET_PART = 128
 _MAY_HOLD = re.compile(r"[0-9@]|[=:]")
@@ -92,9 +93,9 @@ class Permutation:
         """Permute ASCII digits among digits and letters among letters; case and the rest stay."""
         kinds = [10 if c in "0123456789" else 26 if c.isascii() and c.isalpha() else 0 for c in value]
         size, number = 1, 0
-        for c, radix in zip(value.lower(), kinds):
+        for c, radix in zip(value, kinds):
             if radix:
-                size, number = size * radix, number * radix + (ord(c) - (48 if radix == 10 else 97))
+                size, number = size * radix, number * radix + (ord(c.lower()) - (48 if radix == 10 else 97))
         number, out = self(number, size, use), []
         for c, radix in zip(reversed(value), reversed(kinds)):
             if radix:

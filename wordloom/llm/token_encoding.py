@@ -73,7 +73,7 @@ class UnitEncoder:
         offsets = parts.offsets.to_numpy()
         first = offsets[:-1] - offsets[0]
         coded = parts.flatten().dictionary_encode()
-        index = coded.indices.to_numpy().astype(np.int64)
+        index = coded.indices.to_numpy().copy()
         words = coded.dictionary.to_pylist()
         # A text's first unit has no space before it; all others do.
         heads, head_index = np.unique(index[first], return_inverse=True)
@@ -88,22 +88,25 @@ class UnitEncoder:
                 counts[doc] = len(pieces[doc])
             index, units = np.concatenate(pieces), list(order)
         encoded = self._unit_ids(units)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
+        # A slice's ids can be counted with 32 bits, which halves what these arrays take.
+        sizes = np.fromiter(map(len, encoded), np.int32, len(encoded)) // self.dtype.itemsize
         table = np.frombuffer(b"".join(encoded), self.dtype)
         taken = sizes[index]
-        ends = np.cumsum(taken)
-        starts = (np.cumsum(sizes) - sizes)[index] - (ends - taken)
-        ids = table[np.repeat(starts, taken) + np.arange(ends[-1] if len(ends) else 0)]
+        ends = np.cumsum(taken, dtype=np.int32)
+        starts = (np.cumsum(sizes, dtype=np.int32) - sizes)[index] - (ends - taken)
+        places = np.repeat(starts, taken)
+        places += np.arange(len(places), dtype=np.int32)
+        ids = table[places]
         bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return ids, np.diff(bounds)
 
-    def encode(self, texts: pa.Array):
+    def encode(self, texts: pa.Array, slice_bytes: int = MAX_SLICE_BYTES):
         """Yield ``(first row, ids, ids per text)`` for consecutive slices; null text is empty."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         row = 0
         while row < len(texts):
-            limit = (ends[row - 1] if row else 0) + MAX_SLICE_BYTES
+            limit = (ends[row - 1] if row else 0) + slice_bytes
             stop = max(row + 1, int(np.searchsorted(ends, limit, "right")))
             gc.disable()  # millions of short-lived objects and no cycles
             try:
@@ -115,13 +118,21 @@ class UnitEncoder:
 
 
 class TextEncoder(UnitEncoder):
-    """Encodes with a ``tokenizers`` file."""
+    """Encodes with a ``tokenizers`` file.
 
-    def __init__(self, tokenizer_file: str):
+    As the library does by default, strings of special tokens inside a text
+    become these tokens; with ``special_as_text`` they are ordinary text, which
+    is safer where texts come from strangers.
+    """
+
+    def __init__(self, tokenizer_file: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values() if not (special_as_text and t.special)]
+        self._added = "|".join(map(re.escape, added))
+        self._special_as_text = special_as_text
+        self._tokenizer.encode_special_tokens = True  # units are ordinary text
         super().__init__(self._tokenizer.get_vocab_size(with_added_tokens=True))
         # What the model gets to see of a word of Latin letters, asked letter by letter.
         self._space = self._seen(" a")[:-1]
@@ -134,6 +145,19 @@ class TextEncoder(UnitEncoder):
         pieces = self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)
         return pieces[0][0] if len(pieces) == 1 and len(normal) == len(text) else "\0"
 
+    def _encode_slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        holds = pc.match_substring_regex(texts, self._added) if self._added else None
+        if holds is None or not pc.any(holds).as_py():
+            return super()._encode_slice(texts)
+        # Texts with an added token go through the library whole.
+        ids, counts = super()._encode_slice(pc.if_else(holds, "", texts))
+        parts = np.split(ids, np.cumsum(counts)[:-1])
+        self._tokenizer.encode_special_tokens = self._special_as_text
+        for row in np.flatnonzero(holds.to_numpy(zero_copy_only=False)).tolist():
+            parts[row] = np.array(self._tokenizer.encode(texts[row].as_py(), add_special_tokens=False).ids, self.dtype)
+        self._tokenizer.encode_special_tokens = True
+        return np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+
     def _unit_ids(self, units: list[str]) -> list[bytes]:
         # Pre-tokenizers split punctuation from the word before it, so both are looked up alone.
         words = [w if (w := u.rstrip(_PUNCTUATION))[-1:].isalnum() else u for u in units]

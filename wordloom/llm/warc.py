@@ -33,6 +33,15 @@ _BREAK = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fig
 _TAG = re.compile(r"<[/!?a-zA-Z][^>]*(?:>|\Z)")
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n[ \n]*")
+# Names that Python decodes by, but not as a charset of pages.
+_NO_CHARSETS = {"punycode", "unicode_escape", "raw_unicode_escape"}
+_HEX = re.compile(rb"[0-9A-Fa-f]+")
+# Content that can be given as plain text, by type and by encoding.
+_TEXT = re.compile(r"text/|html|xml|json|javascript", re.I)
+_COMPRESSED, _PLAIN = ("gzip", "x-gzip", "deflate"), ("", "identity")
+# Fields of the source that the derived records carry under their own names.
+_CARRIED = {"warc-type", "warc-record-id", "warc-date", "warc-target-uri", "warc-payload-digest", "warc-block-digest",
+            "content-type", "content-length"}
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 
@@ -51,7 +60,10 @@ def _fields(block: bytes) -> list[tuple[str, str]]:
 def _unchunked(body: bytes) -> bytes:
     out, at = [], 0
     while (end := body.find(b"\r\n", at)) >= 0:
-        size = int(body[at:end].split(b";")[0] or b"0", 16)
+        digits = body[at:end].split(b";")[0].strip()
+        if not _HEX.fullmatch(digits):
+            raise ValueError("no chunk size")
+        size = int(digits, 16)
         if not size:
             break
         out.append(body[end + 2:end + 2 + size])
@@ -97,11 +109,14 @@ def _record(kind: str, source: dict[str, str], content_type: str, block: str) ->
 def derive(record: bytes | None) -> list[dict]:
     """The metadata and conversion records of one response record.
 
+    Pages that aren't text, or are packed in a way that can't be undone here,
+    have a metadata record only.
     Anything else, null and malformed records included, gives one row of type
     ``skipped`` whose block says why.
     """
     head, gap, content = (record or b"").partition(b"\r\n\r\n")
-    source = dict(_fields(head))
+    source_fields = _fields(head)
+    source = dict(source_fields)
     if not head.startswith(b"WARC/") or not gap or source.get("warc-type") != "response":
         return [{"type": "skipped", "block": "not a WARC response record"}]
     length = source.get("content-length", "")
@@ -116,23 +131,29 @@ def derive(record: bytes | None) -> list[dict]:
         if "chunked" in answer.get("transfer-encoding", "").lower():
             payload = _unchunked(payload)
         matches = _digest_matches(declared, payload)
-        if answer.get("content-encoding", "").lower() in ("gzip", "deflate", "x-gzip"):
+        packed = answer.get("content-encoding", "").strip().lower()
+        if packed in _COMPRESSED:
             payload = _inflated(payload)
     except (ValueError, zlib.error):
         return [{"type": "skipped", "refers_to": source.get("warc-record-id"), "block": "undecodable payload"}]
-    charset = _CHARSET.search(http) or _CHARSET.search(payload[:1024])
+    named = _CHARSET.search(http) or _CHARSET.search(payload[:1024])
+    charset = named[1].decode().lower() if named else "utf-8"
     try:
-        page = payload.decode(charset[1].decode() if charset else "utf-8", "replace")
-    except LookupError:
+        page = payload.decode("utf-8" if charset in _NO_CHARSETS else charset, "replace")
+    except (LookupError, UnicodeError):  # unknown, or known for something else than whole texts
         page = payload.decode("utf-8", "replace")
-    is_html = "html" in answer.get("content-type", "html").lower()
-    text = _record("conversion", source, "text/plain; charset=utf-8", page_text(page) if is_html else page.replace("\r\n", "\n"))
+    content_type = answer.get("content-type", "text/html")
+    texts = []
+    if _TEXT.search(content_type) and packed in (*_COMPRESSED, *_PLAIN):
+        plain = page_text(page) if "html" in content_type.lower() else page.replace("\r\n", "\n")
+        texts.append(_record("conversion", source, "text/plain; charset=utf-8", plain))
     status = http.splitlines()[0].decode("latin-1")
-    fields = [("conversion-record-id", text["record_id"]), ("source-payload-digest", declared),
+    fields = [*(("conversion-record-id", text["record_id"]) for text in texts), ("source-payload-digest", declared),
               ("source-block-digest", source.get("warc-block-digest", "")), ("http-status-line", status),
+              *((f"source-header-{name}", value) for name, value in source_fields if name not in _CARRIED),
               *((f"http-header-{name}", value) for name, value in http_fields)]
     about = _record("metadata", source, "application/warc-fields", "\r\n".join(f"{k}: {v}" for k, v in fields if v))
-    return [row | {"source_digest": declared or None, "digest_ok": matches} for row in (about, text)]
+    return [row | {"source_digest": declared or None, "digest_ok": matches} for row in (about, *texts)]
 
 
 def derivatives(responses: DataFrame, id_column: str) -> DataFrame:
