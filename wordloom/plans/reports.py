@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
 from wordloom.operators import (corrections, counts, evaluation, keywords, layout, near_duplicates, phrases, search,
-                                similarity, sketches, summary)
+                                similarity, sketches, summary, term_similarity)
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
 from wordloom.session import scratch_path
@@ -320,6 +320,10 @@ def document_similarity(spark: SparkSession, folder: str, k: int = 10) -> DataFr
     return similarity.document_similarity(ti.tfidf(_records(spark, folder)), k)
 
 
+def similar_terms(spark: SparkSession, folder: str, k: int = 10, min_lines: int = 20) -> DataFrame:
+    return term_similarity.similar_terms(_lines(spark, folder), k, min_lines)
+
+
 def pair_pmi(spark: SparkSession, folder: str) -> DataFrame:
     return co.pair_pmi(_lines(spark, folder))
 
