@@ -49,6 +49,7 @@ def test_dedup_shuffle_is_shared_by_pairs_and_marginals(spark, folder):
 def test_top_k_uses_a_group_limit(spark, folder):
     assert "WindowGroupLimit" in plan_text(reports.top_related_terms(spark, folder))
     assert "WindowGroupLimit" in plan_text(reports.document_keywords(spark, folder))
+    assert "WindowGroupLimit" in plan_text(reports.tfidf_search(spark, folder))
 
 
 def test_top_words_is_a_distributed_top_k(spark, folder):

@@ -45,3 +45,11 @@ def search_quality(requests: DataFrame, results: DataFrame, grades: DataFrame) -
 def quality_means(quality: DataFrame) -> DataFrame:
     """One row: the means of ``reciprocal_rank`` and of the non-null ``ndcg``."""
     return quality.agg(F.avg("reciprocal_rank").alias("mean_reciprocal_rank"), F.avg("ndcg").alias("mean_ndcg"))
+
+
+def write_quality(quality: DataFrame, path: str) -> DataFrame:
+    """Store ``quality`` in a new folder as tables ``requests`` and ``means``; return the first, read back."""
+    quality.write.parquet(f"{path}/requests")
+    stored = quality.sparkSession.read.parquet(f"{path}/requests")
+    quality_means(stored).write.parquet(f"{path}/means")
+    return stored

@@ -204,7 +204,8 @@ def search_quality(spark: SparkSession, folder: str) -> DataFrame:
     t = tb.CorpusTables(spark, folder)
     index = ti.tfidf(_records(spark, folder), wanted=search.searched_terms(t.search_requests))
     results = search.tfidf_search(t.search_requests, index, rank_digits=9)
-    return evaluation.search_quality(t.search_requests, results, spark.read.parquet(f"{folder}/qrels.parquet"))
+    quality = evaluation.search_quality(t.search_requests, results, spark.read.parquet(f"{folder}/qrels.parquet"))
+    return evaluation.write_quality(quality, scratch_path(spark, "search_quality"))
 
 
 def query_corrections(spark: SparkSession, folder: str) -> DataFrame:
