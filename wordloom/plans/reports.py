@@ -197,7 +197,8 @@ def document_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFram
 
 def tfidf_search(spark: SparkSession, folder: str) -> DataFrame:
     requests = tb.CorpusTables(spark, folder).search_requests
-    return search.tfidf_search(requests, ti.tfidf(_records(spark, folder), wanted=search.searched_terms(requests)))
+    index = ti.tfidf(_records(spark, folder), wanted=search.searched_terms(requests))
+    return search.tfidf_search(requests, index, rank_digits=9)
 
 
 def search_quality(spark: SparkSession, folder: str) -> DataFrame:
