@@ -9,10 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.functions.plan import broadcast_if_small
+from wordloom.functions.plan import broadcast_if_small, written
 from wordloom.llm import packing, pseudonyms, quality, simhash
 from wordloom.llm.queries import BYTE_BPE_END, DEMONSTRATION_KEY, byte_bpe_file
-from wordloom.llm.storage import written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,8 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.plan import broadcast_if_small
-from wordloom.llm.storage import written
+from wordloom.functions.plan import broadcast_if_small, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
