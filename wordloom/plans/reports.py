@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import (corrections, counts, evaluation, keywords, layout, near_duplicates, phrases, search,
-                                similarity, sketches, summary, term_similarity)
+from wordloom.operators import (clusters, corrections, counts, evaluation, keywords, layout, near_duplicates, phrases,
+                                search, similarity, sketches, summary, term_similarity)
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
 from wordloom.session import scratch_path
@@ -218,6 +218,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str, threshold: float
     return near_duplicates.near_duplicate_documents(ti.tfidf(_texts(spark, folder)), threshold)
 
 
+def document_clusters(spark: SparkSession, folder: str, k: int = clusters.DEFAULT_CLUSTERS) -> DataFrame:
+    return clusters.document_clusters(ti.tfidf(_texts(spark, folder)), k)
+
+
 def recurring_phrases(spark: SparkSession, folder: str, min_docs: int = 10) -> DataFrame:
     return phrases.recurring_phrases(spark.read.parquet(f"{folder}/documents.parquet"), min_docs)
 
