@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.plan import written
 from wordloom.functions.text import pair_count, term_tokens
 
 LINE_KEYS = ["file_id", "line_no", "sub_no"]
@@ -139,10 +140,13 @@ def cooccurrence_from_stripes(stripes: DataFrame) -> DataFrame:
     """``w1, w2, cnt, rank``: ``partial_stripes`` flattened, rank = position of w2.
 
     The order within a part is taken in-row; the sizes of the parts before it
-    place it in its stripe.
+    place it in its stripe.  Only these sizes are brought together for a term,
+    never its maps.
     """
+    stripes = written(stripes, "stripes")
     earlier = Window.partitionBy("w1").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = stripes.select("w1", "part", "stripe", F.coalesce(F.sum("stripe_size").over(earlier), F.lit(0)).alias("before"))
+    before = stripes.select("w1", "part", F.coalesce(F.sum("stripe_size").over(earlier), F.lit(0)).alias("before"))
+    sizes = stripes.join(before, ["w1", "part"])
     flat = sizes.select("w1", "before", F.posexplode(F.sort_array(F.map_entries("stripe"))).alias("pos", "e"))
     return flat.select("w1", F.col("e.key").alias("w2"), F.col("e.value").alias("cnt"),
                        (F.col("before") + F.col("pos") + 1).cast("bigint").alias("rank"))
