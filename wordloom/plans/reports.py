@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from wordloom.operators import cooccurrence as co
 from wordloom.operators import (clusters, corrections, counts, evaluation, keywords, layout, near_duplicates, phrases,
                                 search, similarity, sketches, summary, term_similarity)
+from wordloom.operators import concordance as cc
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
 from wordloom.session import scratch_path
@@ -214,6 +215,10 @@ def query_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.query_corrections(requests, ti.document_frequency(_records(spark, folder)))
 
 
+def concordance(spark: SparkSession, folder: str, width: int = cc.DEFAULT_WIDTH) -> DataFrame:
+    return cc.concordance(tb.CorpusTables(spark, folder).search_requests, _lines(spark, folder), width)
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     return near_duplicates.near_duplicate_documents(ti.tfidf(_texts(spark, folder)), threshold)
 

@@ -263,6 +263,17 @@ SELECT request_id, rank::INTEGER AS rank, doc_id, score FROM (
 WHERE rank <= top_k"""
 
 
+CONCORDANCE_SQL = LINES_CTE + f""", ph AS (
+  SELECT DISTINCT list_transform(regexp_extract_all(query, '{TERM}'), lambda x: {_lower_root('x')}) AS words
+  FROM search_requests WHERE query IS NOT NULL)
+SELECT array_to_string(words, ' ') AS phrase, lt.file_id, lt.line_no, lt.sub_no, lt.pos::BIGINT AS pos,
+       coalesce(array_to_string(t[greatest(pos - 4, 1):pos], ' '), '') AS before,
+       coalesce(array_to_string(t[pos + len(words) + 1:pos + len(words) + 5], ' '), '') AS after
+FROM ph JOIN lt ON lt.term = words[1]
+JOIN terms ON terms.file_id = lt.file_id AND terms.line_no = lt.line_no AND terms.sub_no = lt.sub_no
+WHERE t[pos + 1:pos + len(words)] = words"""
+
+
 PAIR_PMI_SQL = LINES_CTE + """, rm AS (SELECT w2, sum(cnt)::BIGINT AS right_marginal FROM pc GROUP BY w2),
 tot AS (SELECT sum(cnt)::BIGINT AS p FROM pc)
 SELECT pc.w1, pc.w2, pc.cnt,
