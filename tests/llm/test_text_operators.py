@@ -112,6 +112,15 @@ def test_notices_are_told_from_their_kin(spark):
         "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": {"cc-by-sa"},
         "Licensed under the Apache License, Version 1.1": set(),
         "MIT License MIT License MIT License": set(),
+        "licensed under the GNU Affero General Public License, version 3": {"agpl-3.0"},
+        "Apache License\nVersion 2.0, January 2004\nhttp://www.apache.org/licenses/\nTERMS AND CONDITIONS FOR USE, "
+        "REPRODUCTION, AND DISTRIBUTION": {"apache-2.0"},
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": {"isc"},
+        "// SPDX-License-Identifier: MIT": {"mit"}, "# SPDX-License-Identifier: GPL-2.0-only": {"gpl-2.0"},
+        "SPDX-License-Identifier: GPL-3.0-or-later": {"gpl-3.0"}, "SPDX-License-Identifier: AGPL-3.0-only": {"agpl-3.0"},
+        "SPDX-License-Identifier: BSD-3-Clause": {"bsd"}, "SPDX-License-Identifier: CC-BY-SA-4.0": {"cc-by-sa"},
+        "SPDX-License-Identifier: CC-BY-4.0": {"cc-by"}, "SPDX-License-Identifier: Apache-1.1": set(),
         "Released under the MIT license. Licensed under CC BY-NC 4.0. Licensed under CC BY-SA 4.0.": {"mit", "cc-by-nc", "cc-by-sa"},
     }
     spans = license_scan.license_spans(documents(spark, list(expected))).where("not exact").collect()

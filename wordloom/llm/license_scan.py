@@ -46,15 +46,35 @@ _GPL_FORMS = [
 _CC_TERMS = {"nc": "noncommercial", "nd": "noderivatives", "sa": "sharealike"}
 _CC_LICENSES = [(), ("nc",), ("nd",), ("sa",), ("nc", "nd"), ("nc", "sa")]
 
+# Identifiers that follow "SPDX-License-Identifier:", with their labels.
+_SPDX = {
+    "apache 2 0": "apache-2.0", "mit": "mit", "isc": "isc", "mpl 2 0": "mpl-2.0", "unlicense": "unlicense",
+    "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "gpl 2 0": "gpl-2.0", "gpl 3 0": "gpl-3.0",
+    "lgpl 2 1": "lgpl", "lgpl 3 0": "lgpl", "agpl 3 0": "agpl-3.0",
+    **{" ".join(["cc by", *terms, "4 0"]): "-".join(["cc-by", *terms]) for terms in _CC_LICENSES},
+}
+
+
+def _spdx_notice(identifier: str, label: str) -> tuple[str, ...]:
+    """The identifier's line as a notice that needs every pair of its words."""
+    words = ["identifier", *identifier.split()]
+    return f"spdx license identifier {identifier}", label, *map(" ".join, zip(words, words[1:]))
+
+
 # Notices of common licenses, as they stand in licensed works: text, label, then the words (one or two
 # neighbours each) without which a text speaks of another license.
 NOTICES = [
     ("licensed under the apache license version 2 0", "apache-2.0", "apache", "2"),
+    ("apache license version 2 0 january 2004 http www apache org licenses terms and conditions for use reproduction "
+     "and distribution", "apache-2.0", "apache license", "version 2"),
     ("released under the mit license", "mit", "mit"),
     ("permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
      "documentation files", "mit"),
     *[(form.format(n), f"gpl-{n}.0", "gnu general", version.format(n)) for n in (2, 3) for form, version in _GPL_FORMS],
     ("licensed under the gnu lesser general public license", "lgpl", "lesser"),
+    ("licensed under the gnu affero general public license version 3", "agpl-3.0", "affero", "version 3"),
+    ("under the terms of the gnu affero general public license as published by the free software foundation either "
+     "version 3 of the license", "agpl-3.0", "affero", "version 3"),
     *[(" ".join(["licensed under cc by", *terms, "4 0"]), "-".join(["cc-by", *terms]), *terms) for terms in _CC_LICENSES],
     *[(" ".join(["licensed under a creative commons attribution", *names, "4 0 international license"]),
        "-".join(["cc-by", *terms]), "attribution", *names)
@@ -63,6 +83,9 @@ NOTICES = [
      "the following conditions are met", "bsd"),
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0", "mozilla", "2"),
     ("this is free and unencumbered software released into the public domain", "unlicense"),
+    ("permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
+     "granted provided that the above copyright notice and this permission notice appear in all copies", "isc"),
+    *[_spdx_notice(identifier, label) for identifier, label in _SPDX.items()],
 ]
 
 # Words are runs of digits, letters and characters beyond ASCII; A-Z are lower-cased.
