@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.operators import cooccurrence as co
-from wordloom.operators import (clusters, corrections, counts, evaluation, keywords, layout, near_duplicates, phrases,
-                                search, similarity, sketches, summary, term_similarity)
+from wordloom.operators import (bursts, clusters, corrections, counts, evaluation, keywords, layout, near_duplicates,
+                                phrases, search, similarity, sketches, summary, term_similarity)
 from wordloom.operators import concordance as cc
 from wordloom.operators import tfidf as ti
 from wordloom.plans import jobs
@@ -94,6 +94,11 @@ def term_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.term_counts(_lines(spark, folder))
 
 
+def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    t = tb.CorpusTables(spark, folder)
+    return bursts.term_bursts(tb.scan_lines(t.raw_lines, t.source_files, keep_written=True))
+
+
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summary.corpus_summary(_lines(spark, folder, keep_corpus=True), _corpora(spark, folder))
 

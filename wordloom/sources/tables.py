@@ -86,27 +86,32 @@ def _strip_trailing_cr(c: Column) -> Column:
 
 
 def scan_lines(raw_lines: DataFrame, source_files: DataFrame,
-               keep_corpus: bool = False, keep_first_batch: bool = False) -> DataFrame:
+               keep_corpus: bool = False, keep_first_batch: bool = False, keep_written: bool = False) -> DataFrame:
     """Logical lines of every non-hidden file: ``file_id, line_no, sub_no, line``.
 
     Each ``(file_id, line_no)`` is taken once (repeats and re-deliveries carry
     the same text); null lines give no row; line 0 loses one leading U+FEFF;
     one trailing CR is removed and the rest of the text is split at every CR,
     piece k becoming ``sub_no`` k.  Empty lines are kept as rows.
+    ``keep_first_batch`` and ``keep_written`` add the ``batch_id`` and
+    ``written_at`` of the first delivery.
 
     Plan: hidden files are removed by a map-side anti-join when their
     list is checked small (otherwise a shuffled join, whose hot files adaptive
     execution splits), then one shuffle on ``(file_id, line_no)`` removes the
     copies, carrying only the three columns needed.
     """
-    cols = ["file_id", "line_no", "line"] + (["batch_id"] if keep_first_batch else [])
+    by_batch = keep_first_batch or keep_written
+    cols = ["file_id", "line_no", "line"] + (["batch_id"] if by_batch else []) + (["written_at"] if keep_written else [])
     lines = without_hidden(raw_lines.where(F.col("line").isNotNull()).select(*cols), source_files, keep_corpus)
-    carry = (["corpus_id"] if keep_corpus else []) + (["batch_id"] if keep_first_batch else [])
-    if keep_first_batch:
+    carry = (["corpus_id"] if keep_corpus else []) + (["batch_id"] if keep_first_batch else []) \
+        + (["written_at"] if keep_written else [])
+    if by_batch:
         # Copies differ only in their arrival batch; keep the earliest.
         others = [c for c in lines.columns if c not in ("file_id", "line_no", "batch_id")]
         lines = lines.groupBy("file_id", "line_no").agg(
-            F.min("batch_id").alias("batch_id"), *[F.first(c).alias(c) for c in others])
+            F.min("batch_id").alias("batch_id"),
+            *[(F.min_by(c, "batch_id") if c == "written_at" else F.first(c)).alias(c) for c in others])
     else:
         lines = lines.dropDuplicates(["file_id", "line_no"])
     return logical_lines(lines, carry)
