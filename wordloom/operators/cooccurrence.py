@@ -4,11 +4,10 @@ A line's terms are its lowercased ``TERM`` tokens.  Every position pair
 ``i < j`` of one line is a co-occurrence ``(t_i, t_j)``: n(n-1)/2 pairs per
 line, repeats and ``(a, a)`` kept, never across lines, with no window or cap.
 
-Plan shape: pairs are generated by two chained generators (positions, then
-the suffix after each position) inside the stage that follows the line scan,
-and are immediately combined by the partial aggregate of ``groupBy(w1, w2)``;
-only partial counts cross the shuffle.  Marginals (pairs started per left
-term) have a closed form, ``sum(n - i - 1)`` over occurrences, so they never
+Plan shape: pairs are counted where all text that follows their left term has
+been brought together (``pair_counts``), so neither pairs nor partial counts
+cross a shuffle.  Marginals (pairs started per left term) come with the counts;
+alone they have a closed form, ``sum(n - i - 1)`` over occurrences, and never
 need the pair expansion.
 """
 
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.plan import written
 from wordloom.functions.text import pair_count, term_tokens
+from wordloom.operators.pair_counts import counted_pairs
 
 LINE_KEYS = ["file_id", "line_no", "sub_no"]
 
@@ -58,9 +58,7 @@ def ordered_pairs(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 def cooccurrence_pairs(lines: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """``[group...,] w1, w2, cnt``: count of each ordered pair."""
-    group_cols = group_cols or []
-    pairs = _pair_rows(lines, group_cols)
-    return pairs.groupBy(*group_cols, "w1", "w2").agg(F.count(F.lit(1)).alias("cnt"))
+    return counted_pairs(lines, group_cols).drop("marginal")
 
 
 def term_marginals(lines: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
@@ -83,16 +81,13 @@ def relative_frequency(lines: DataFrame, group_cols: list[str] | None = None,
     """``[group...,] w1, w2, cnt, rel_freq`` with rel_freq = cnt / marginal(w1).
 
     The true marginal is used for every right term.  ``min_count`` keeps only
-    pairs seen at least that often, still divided by the full marginal; the
-    filter is applied to the pair counts before the join.
+    pairs seen at least that often, still divided by the full marginal.
     """
     group_cols = group_cols or []
-    counts = cooccurrence_pairs(lines, group_cols)
+    counts = counted_pairs(lines, group_cols)
     if min_count is not None:
         counts = counts.where(F.col("cnt") >= min_count)
-    marginals = term_marginals(lines, group_cols)
-    joined = counts.join(marginals, [*group_cols, "w1"], "inner")
-    return joined.select(*group_cols, "w1", "w2", "cnt",
+    return counts.select(*group_cols, "w1", "w2", "cnt",
                          (F.col("cnt").cast("double") / F.col("marginal").cast("double")).alias("rel_freq"))
 
 
