@@ -48,3 +48,8 @@ def test_groups_are_counted_apart(spark):
 
 def test_buckets_follow_the_number_of_pairs():
     assert [pair_counts.bucket_number(n, 8) for n in (0, 10, 1 << 22, 1 << 40)] == [1, 1, 4, 1 << 14]
+
+
+def test_information_needs_no_shuffled_pairs(spark):
+    plan = co.pair_pmi(lines_df(spark, ["a b c a", "b a"]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(w1" not in plan

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wordloom.functions.plan import written
+from wordloom.functions.plan import broadcast_if_small, written
 from wordloom.functions.text import pair_count, term_tokens
 from wordloom.operators.pair_counts import counted_pairs
 
@@ -202,15 +202,14 @@ def pair_pmi(lines: DataFrame) -> DataFrame:
 
     pmi = log2(cnt * P / (marginal(w1) * right_marginal(w2))) with P the total
     number of position pairs: how much more often w2 follows w1 than the two
-    terms' pair totals alone would predict.  Both marginals and P come in
-    closed form from the terms, not from the pair expansion.
+    terms' pair totals alone would predict.  Left marginals come with the
+    counts, right ones and P in closed form from the terms.
     """
-    counts = cooccurrence_pairs(lines)
-    left = term_marginals(lines)
+    counts = counted_pairs(lines)
     right = right_marginals(lines)
-    total = left.agg(F.sum("marginal").alias("_p"))
+    total = right.agg(F.sum("right_marginal").alias("_p"))
     # P is one row: join it on a constant key so it travels as a broadcast.
-    joined = (counts.join(left, "w1").join(right, "w2").withColumn("_one", F.lit(1))
+    joined = (counts.join(broadcast_if_small(right), "w2").withColumn("_one", F.lit(1))
               .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one"))
     pmi = F.log2(F.col("cnt").cast("double") * F.col("_p").cast("double")
                  / (F.col("marginal").cast("double") * F.col("right_marginal").cast("double")))
