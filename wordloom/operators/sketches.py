@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.text import pair_count, term_tokens, ws_tokens
-from wordloom.operators.cooccurrence import _pair_rows, _position_rows
+from wordloom.operators.cooccurrence import cooccurrence_pairs
 from wordloom.operators.tfidf import document_frequency
 
 # Relative standard deviation asked of HyperLogLog++; 3 sigma stays inside 3%.
@@ -31,12 +31,11 @@ def approx_vocabulary_size(lines: DataFrame, group_col: str = "corpus_id") -> Da
 def approx_distinct_pairs(lines: DataFrame) -> DataFrame:
     """``n_pairs, distinct_est``: exact pair volume, estimated distinct pairs.
 
-    One pass over the pair expansion: counting the expansion gives the exact
-    volume, and a 64-bit hash of each pair feeds the distinct estimate.
+    Summing the counts of all pairs gives the exact volume, and a 64-bit hash
+    of each different pair feeds the distinct estimate.
     """
-    pairs = _pair_rows(lines, [])
-    return pairs.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
+    return cooccurrence_pairs(lines).agg(
+        F.coalesce(F.sum("cnt"), F.lit(0)).cast("bigint").alias("n_pairs"),
         F.approx_count_distinct(F.xxhash64("w1", "w2"), DISTINCT_RSD).cast("double").alias("distinct_est"))
 
 
@@ -49,28 +48,12 @@ def total_pairs(lines: DataFrame) -> DataFrame:
 def approx_frequent_pairs(lines: DataFrame, phi: float = 1e-5, eps: float = 1e-6) -> DataFrame:
     """``w1, w2, cnt_est``: every pair making up at least ``phi`` of all pairs.
 
-    Counts are exact, which meets the ``eps`` bound trivially.  A pair with
-    cnt >= phi * P needs a left term starting at least phi * P pairs and a
-    right term ending at least phi * P pairs.  Either set has at most 1/phi
-    members (their pair totals sum to P), so both are broadcast with a proven
-    bound, and only pairs of such terms are expanded and shuffled.
+    Counts are exact, which meets the ``eps`` bound trivially: every pair is
+    counted without being shuffled, and the light ones are dropped in place.
     """
-    # One pass gives, per term, the pairs it starts and the pairs it ends; both add up to P.
-    occ = _position_rows(lines, [])
-    starts = F.sum((F.size("terms") - F.col("i") - 1).cast("bigint")).alias("starts")
-    ends = F.sum(F.col("i").cast("bigint")).alias("ends")
-    totals = occ.groupBy(F.col("w1").alias("term")).agg(starts, ends).persist()
-    threshold = phi * (totals.agg(F.sum("starts")).collect()[0][0] or 0)
-    left = totals.where(F.col("starts") >= threshold).select(F.col("term").alias("w1"))
-    right = totals.where(F.col("ends") >= threshold).select(F.col("term").alias("w2"))
-
-    heavy_left = occ.join(F.broadcast(left), "w1", "left_semi")
-    suffix = F.slice("terms", F.col("i") + 2, F.size("terms") - F.col("i") - 1)
-    pairs = (heavy_left.where(F.col("i") < F.size("terms") - 1)
-             .select("w1", F.explode(suffix).alias("w2"))
-             .join(F.broadcast(right), "w2", "left_semi"))
-    counts = pairs.groupBy("w1", "w2").agg(F.count(F.lit(1)).alias("cnt_est"))
-    return counts.where(F.col("cnt_est") >= F.lit(threshold)).select("w1", "w2", "cnt_est")
+    threshold = phi * total_pairs(lines).collect()[0][0]
+    counts = cooccurrence_pairs(lines).where(F.col("cnt") >= F.lit(threshold))
+    return counts.select("w1", "w2", F.col("cnt").alias("cnt_est"))
 
 
 def approx_df_quantiles(records: DataFrame, quantiles=DF_QUANTILES, accuracy: int = 20000) -> DataFrame:
