@@ -51,3 +51,9 @@ def test_df_quantiles_are_real_values_near_rank(spark, folder):
         ranks = [i + 1 for i, v in enumerate(dfs) if v == r.df_at]
         assert ranks, "df_at must be a df value of some term"
         assert min(abs(rank - r.p * t) for rank in ranks) <= 0.001 * t + 1
+
+
+@pytest.mark.parametrize("name", ["approx_frequent_pairs", "approx_distinct_pairs"])
+def test_pairs_are_not_shuffled(spark, folder, name):
+    plan = getattr(reports, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "hashpartitioning(w1" not in plan
