@@ -32,18 +32,21 @@ def test_line_scan_reads_only_needed_columns(spark, folder):
 def test_pair_counts_combine_before_the_shuffle(spark, folder):
     text = plan_text(reports.cooccurrence_pairs(spark, folder))
     tree = text.split("\n\n")[0]
-    # final count above the (w1, w2) exchange, partial count below it
-    assert "partial_count" in text
-    assert tree.count("HashAggregate") >= 2 and "Exchange" in tree
+    # pairs are counted above every exchange: neither they nor partial counts cross one
+    assert "partial_count" not in text and "hashpartitioning(w1" not in text
+    assert tree.count("Aggregate") >= 2 and 0 < tree.index("MapInArrow") < tree.index("Exchange")
 
 
 def test_dedup_shuffle_is_shared_by_pairs_and_marginals(spark, folder):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan_text(reports.relative_frequency(spark, folder))
+        apart = plan_text(reports.top_related_terms(spark, folder))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert "ReusedExchange" in text
+    # one pass gives both; where they are computed apart, the shuffle is reused
+    assert text.count("Arguments: hashpartitioning(file_id") == 1 and "SortMergeJoin" not in text
+    assert "ReusedExchange" in apart
 
 
 def test_top_k_uses_a_group_limit(spark, folder):
