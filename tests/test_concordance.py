@@ -1,6 +1,7 @@
 """Phrases in their surroundings, against a search at every position, on made-up lines."""
 
 import random
+import re
 
 import pytest
 
@@ -36,3 +37,11 @@ def test_nothing_to_search(spark):
     some = spark.createDataFrame([(1, "a")], "request_id long, query string")
     assert concordance(none, lines_df(spark, ["a"])).count() == 0
     assert concordance(some, lines_df(spark, [""])).count() == 0
+
+
+def test_phrases_meet_lines_at_two_terms(spark):
+    """Phrases that share a common term are not all compared with each place it stands at."""
+    requests = spark.createDataFrame([(i, f"a b{i}") for i in range(9)], "request_id long, query string")
+    found = concordance(requests, lines_df(spark, ["a " * 9 + " ".join(f"b{i} " * 20 for i in range(9))]))
+    assert re.search(r"Join \[term#\w+, side#\w+, neighbour#\w+\]", found._jdf.queryExecution().executedPlan().toString())
+    assert [(r.phrase, r.pos) for r in found.collect()] == [("a b0", 8)]
