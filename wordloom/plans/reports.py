@@ -127,7 +127,7 @@ def cooccurrence_stripes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cooccurrence_from_stripes(spark: SparkSession, folder: str) -> DataFrame:
-    return co.cooccurrence_from_stripes(co.partial_stripes(co.cooccurrence_pairs(_lines(spark, folder))))
+    return co.cooccurrence_from_stripes(co.partial_stripes(co.cooccurrence_pairs(_lines(spark, folder)), in_order=True))
 
 
 def term_marginals(spark: SparkSession, folder: str) -> DataFrame:
