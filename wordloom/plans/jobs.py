@@ -84,7 +84,7 @@ def cooccurrence_stripes_job(spark: SparkSession, input_path: str, output_path:
 
 def relative_frequency_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     rf = co.relative_frequency(read_line_corpus(spark, input_path))
-    sinks.sink_key_value(rf, ["w1", "w2"], "rel_freq", output_path)
+    sinks.sink_key_value(rf, ["w1", "w2"], "rel_freq", output_path, in_order=True)
 
 
 def relative_frequency_partitioned_job(spark: SparkSession, input_path: str, output_path: str,
