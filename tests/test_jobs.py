@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from wordloom.operators import pair_counts
 from wordloom.plans import jobs
 
 
@@ -49,6 +50,20 @@ def test_relative_frequency_programs_agree(spark, scratch):
     assert sorted(one) == sorted(read_lines(os.path.join(scratch, "rf2")))
 
 
+def test_pair_programs_write_in_key_order_from_many_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(pair_counts, "BUCKET_PAIRS", 4)
+    src = os.path.join(scratch, "in")
+    write(src, "a.txt", "a b c d e\nb % c é a\nx y x y z\nc a b\n")
+    programs = {"pairs": jobs.cooccurrence_pairs_job, "stripes": jobs.cooccurrence_stripes_job, "rf": jobs.relative_frequency_job}
+    for name, job in programs.items():
+        job(spark, src, os.path.join(scratch, name))
+        keys = [tuple(k.encode() for k in ln.split("\t")[0].split(" ")) for ln in read_lines(os.path.join(scratch, name))]
+        assert keys == sorted(keys) and len(keys) == len(set(keys)) == 26
+        assert len([p for p in os.listdir(os.path.join(scratch, name)) if p.startswith("part-")]) > 2
+    jobs.relative_frequency_partitioned_job(spark, src, os.path.join(scratch, "rf2"), 2)
+    assert sorted(read_lines(os.path.join(scratch, "rf"))) == sorted(read_lines(os.path.join(scratch, "rf2")))
+
+
 def test_tfidf_program_quarantines_bad_ids(spark, scratch):
     src = os.path.join(scratch, "docs")
     write(src, "d.txt", "1 Apple banana apple\n2 banana cherry\n10 banana Apple cherry,\n3\nabc x\n")
