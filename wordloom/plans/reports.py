@@ -123,7 +123,7 @@ def cooccurrence_pairs_by_corpus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cooccurrence_stripes(spark: SparkSession, folder: str) -> DataFrame:
-    return co.cooccurrence_stripes(co.cooccurrence_pairs(_lines(spark, folder)))
+    return co.cooccurrence_stripes(co.cooccurrence_pairs(_lines(spark, folder)), in_order=True)
 
 
 def cooccurrence_from_stripes(spark: SparkSession, folder: str) -> DataFrame:
