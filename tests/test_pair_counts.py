@@ -105,3 +105,11 @@ def test_layout_sends_blocks_of_pairs(spark, small_buckets):
     assert {(r.w1, r.w2): r.cnt for r in laid_out.collect()} == counted(texts)
     plan = laid_out._jdf.queryExecution().executedPlan().toString()
     assert "Sort [w1" in plan and "before" in plan.split("Sort [w1")[1].split("\n")[0]
+
+
+def test_layout_sorts_compressed_blocks(spark, small_buckets):
+    laid_out = co.relative_frequency_partitioned(lines_df(spark, made_up_lines(60, 30, 14)), 3)
+    rows = [(r.part, r.w1.encode(), r.w2.encode()) for r in laid_out.collect()]
+    assert rows == sorted(rows) and len({part for part, _, _ in rows}) > 1
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert "block#" in plan.split("Sort [w1")[1]
