@@ -92,17 +92,6 @@ def relative_frequency(lines: DataFrame, group_cols: list[str] | None = None,
                          (F.col("cnt").cast("double") / F.col("marginal").cast("double")).alias("rel_freq"))
 
 
-def cluster_sorted(df: DataFrame, key: str, then_by: list[str], num_partitions: int,
-                   part_col: str = "part") -> DataFrame:
-    """All rows of ``key`` in one of ``num_partitions`` partitions, sorted within.
-
-    Adds the partition number as ``part_col``.
-    """
-    return (df.repartition(num_partitions, key)
-            .sortWithinPartitions(key, *then_by)
-            .withColumn(part_col, F.spark_partition_id()))
-
-
 def relative_frequency_partitioned(lines: DataFrame, num_partitions: int = 2) -> DataFrame:
     """Relative frequency laid out in R partitions by left term, sorted by (w1, w2).
 
